@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexlake.operators import latest, marts, staging
+from indexlake.operators import analysis, latest, marts, quality, reports, staging
 from indexlake.sources import dimensions, scans
 
 TABLES = ("cpi_data", "categories", "state_regions", "load_metadata")
@@ -98,3 +98,141 @@ def pct_vs_cheapest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.state_comparison(read_staged(spark, data_dir), read_states(spark, data_dir))
+
+
+# Exploration and quick analysis.
+def national_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.national_series(read_readings(spark, data_dir))
+
+
+def latest_cpi_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.latest_cpi_by_state(read_readings(spark, data_dir))
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.dataset_profile(read_readings(spark, data_dir))
+
+
+def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_dataset_profile(read_readings(spark, data_dir))
+
+
+def distinct_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.distinct_divisions(read_readings(spark, data_dir))
+
+
+def state_levels_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.state_levels_vs_mean(read_readings(spark, data_dir))
+
+
+def price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.price_gap(state_levels_vs_mean(spark, data_dir))
+
+
+def latest_national_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.latest_national_cpi(national_series(spark, data_dir))
+
+
+def quick_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.quick_analysis_report(read_readings(spark, data_dir)).summary
+
+
+# Reports.
+def latest_state_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.latest_state_inflation(inflation_by_state(spark, data_dir))
+
+
+def latest_category_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.latest_category_inflation(inflation_by_category(spark, data_dir))
+
+
+def state_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.state_rankings(state_comparison(spark, data_dir))
+
+
+def top_inflation_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_inflation_states(inflation_by_state(spark, data_dir))
+
+
+def category_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_definitions(read_categories(spark, data_dir))
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.load_history(read_load_log(spark, data_dir))
+
+
+def recent_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.recent_load_summary(read_load_log(spark, data_dir))
+
+
+def latest_inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.latest_inflation_rates(inflation_by_state(spark, data_dir))
+
+
+def top_inflation_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_inflation_categories(inflation_by_category(spark, data_dir))
+
+
+def state_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.state_price_comparison(state_comparison(spark, data_dir))
+
+
+# Data quality.
+def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.extract_validation(spark.read.parquet(table_path(data_dir, "cpi_data")))
+
+
+def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.row_count_reconciliation(
+        spark.read.parquet(table_path(data_dir, "cpi_data")), read_staged(spark, data_dir)
+    )
+
+
+def staging_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.staging_null_counts(read_staged(spark, data_dir))
+
+
+def staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.staging_validation(
+        spark.read.parquet(table_path(data_dir, "cpi_data")), read_staged(spark, data_dir)
+    )
+
+
+def layer_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six counted tables as the pipeline would build them from the folder."""
+    staged = read_staged(spark, data_dir)
+    return {
+        "raw.cpi_data": read_readings(spark, data_dir),
+        "raw.categories": read_categories(spark, data_dir),
+        "staging.cpi_monthly": staged,
+        "mart.inflation_by_state": marts.inflation_by_state(staged),
+        "mart.inflation_by_category": marts.inflation_by_category(staged),
+        "mart.state_comparison": marts.state_comparison(staged, read_states(spark, data_dir)),
+    }
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.layer_row_counts(layer_tables(spark, data_dir))
+
+
+def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.mart_freshness(inflation_by_state(spark, data_dir))
+
+
+def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six declared staging and mart tables as built from the folder."""
+    staged = read_staged(spark, data_dir)
+    states = read_states(spark, data_dir)
+    return {
+        "staging.cpi_monthly": staged,
+        "staging.categories": staging.stage_categories(read_categories(spark, data_dir)),
+        "staging.states": states,
+        "mart.inflation_by_state": marts.inflation_by_state(staged),
+        "mart.inflation_by_category": marts.inflation_by_category(staged),
+        "mart.state_comparison": marts.state_comparison(staged, states),
+    }
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.constraint_violations(audited_tables(spark, data_dir))
