@@ -19,7 +19,12 @@ def latest_state_inflation(state_mart: DataFrame) -> DataFrame:
     """Every state at the latest month, highest yearly change first (NULLs last)."""
     return (
         at_latest(state_mart)
-        .orderBy(F.col("yoy_change").desc_nulls_last(), F.col("state").asc_nulls_first())
+        .orderBy(
+            F.col("yoy_change").desc_nulls_last(),
+            F.col("state").asc_nulls_first(),
+            F.col("index_value").asc_nulls_first(),
+            F.col("mom_change").asc_nulls_first(),
+        )
         .select(
             "state",
             "date",

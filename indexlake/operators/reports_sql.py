@@ -26,7 +26,8 @@ latest AS (SELECT * FROM mart WHERE date = (SELECT MAX(date) FROM mart))"""
 LATEST_STATE_INFLATION_SQL = f"""{_STATE_LATEST}
 SELECT state, date, index_value AS cpi, {report_round('mom_change')} AS mom_pct,
        {report_round('yoy_change')} AS yoy_pct
-FROM latest ORDER BY yoy_change DESC NULLS LAST, state ASC NULLS FIRST
+FROM latest ORDER BY yoy_change DESC NULLS LAST, state ASC NULLS FIRST,
+  index_value ASC NULLS FIRST, mom_change ASC NULLS FIRST
 """
 
 LATEST_CATEGORY_INFLATION_SQL = f"""{_CATEGORY_LATEST}
