@@ -6,14 +6,15 @@ every row of a series to one task. A series can be huge without being long
 in time: exact copies of readings (a re-sent file) or a NULL key shared by
 scattered rows. Here identical rows are first collapsed into runs with a
 count, using partial (map-side) aggregation, so a series holds at most one
-row per distinct (order key, value). The window then runs over runs, and
-each run is expanded back to its copies, so every input row still gets
-exactly one output row.
+row per distinct (order key, value) when it is shuffled.
 
-Within a run, copy ``j`` (from 0) sees the run's own value once ``j >= k``;
-only the first ``max(offsets)`` copies need values of earlier runs, which
-come from the previous ``max(offsets)`` runs collected over a bounded
-sliding frame. Copies beyond that are emitted in fixed-size chunks spread
+Each run is then expanded to at most ``depth = max(offsets)`` copies and
+the lags are plain window lags over that capped sequence. This is exact: a
+lag looks back at most ``depth`` places, and a run with ``depth`` or more
+copies fills every place it can be seen from, so capping it changes no lag
+of a later row; within a run, copy ``j >= k`` sees the run's own value.
+The copies beyond the first ``depth`` of a run therefore all have the
+run's value as every lag; they are emitted in fixed-size chunks spread
 over tasks, so a hot group of copies is never expanded by a single task.
 """
 
@@ -52,30 +53,10 @@ def row_offset_lags(
     keys = [partition, *[c for c in order_columns if c not in (partition, value)], value]
     runs = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
 
+    # The first min(n, depth) copies of each run, with plain window lags.
+    capped = runs.select(*keys, F.explode(F.sequence(F.lit(1), F.least(F.col("_n"), F.lit(depth)).cast("int"))).alias("_j"))
     window = Window.partitionBy(partition).orderBy(*order)
-    previous_runs = F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))).over(
-        window.rowsBetween(-depth, -1)
-    )
-    expanded = F.flatten(
-        F.transform(previous_runs, lambda r: F.array_repeat(r["v"], F.least(r["n"], F.lit(depth)).cast("int")))
-    )
-    last_positions = F.slice(expanded, F.greatest(F.size(expanded) - depth + 1, F.lit(1)), depth)
-    with_prev = runs.withColumn("_prev", last_positions)
-
-    # The first min(n, depth) copies of each run, each with its own lags.
-    head = with_prev.withColumn(
-        "_j", F.explode(F.sequence(F.lit(0), F.least(F.col("_n"), F.lit(depth)).cast("int") - 1))
-    )
-    head_lags = []
-    for k in offsets:
-        back = F.lit(k) - F.col("_j")
-        position = F.size("_prev") - back + 1
-        head_lags.append(
-            F.when(F.col("_j") >= k, F.col(value))
-            .when(position >= 1, F.element_at("_prev", position))
-            .alias(f"{prefix}{k}")
-        )
-    head = head.select(*keys, *head_lags)
+    head = capped.select(*keys, *[F.lag(value, k).over(window).alias(f"{prefix}{k}") for k in offsets])
 
     # Remaining copies: every lag falls inside the run, so it is the value.
     tail = runs.where(F.col("_n") > depth).select(*keys, (F.col("_n") - depth).alias("_t"))
