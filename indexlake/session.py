@@ -14,7 +14,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -57,3 +56,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or fallback
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
+
+
+def split_bytes(total_bytes: int, cores: int, floor: int = 1 << 20, ceiling: int = 128 << 20) -> int:
+    """Scan split size giving every core about two splits of the input.
+
+    Bounded so that small inputs still split across cores and large inputs
+    keep splits (and so task memory) at the usual 128 MB.
+    """
+    target = total_bytes // max(1, 2 * cores)
+    return int(min(ceiling, max(floor, target)))

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from indexlake.schemas import LAYER_TABLES
+
 log = logging.getLogger(__name__)
 
 # Database comment of each layer.
@@ -27,13 +29,35 @@ LAYER_COMMENTS = {
 }
 
 # Save modes of a layer load, named as the pipeline names them.
-SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+# ``replace_partitions`` overwrites only the partitions present in the data.
+SAVE_MODES = {
+    "replace": "overwrite",
+    "append": "append",
+    "fail": "errorifexists",
+    "replace_partitions": "overwrite",
+}
+
+# Tables stored partitioned by month, so a release that revises a few
+# months rewrites only those months.
+TABLE_PARTITIONS: dict[str, tuple[str, ...]] = {
+    "raw.cpi_data": ("date",),
+    "staging.cpi_monthly": ("date",),
+}
 
 LOAD_RESULT = StructType(
     [StructField("table_name", StringType(), True), StructField("records_loaded", LongType(), True)]
 )
 
 
+# Raw inputs may carry extra source columns beyond the declared ones.
+OPEN_SCHEMA_TABLES = frozenset({"raw.cpi_data", "raw.categories"})
+
+
+def declared_schema(table: str) -> StructType | None:
+    layer, _, name = table.partition(".")
+    return LAYER_TABLES.get(layer, {}).get(name)
+
+
 class TableExistsError(RuntimeError):
     """A load in mode ``fail`` found its target table already present."""
 
@@ -71,6 +95,10 @@ class Warehouse:
 
     root: str
     register: bool = True
+    partitions: tuple[tuple[str, tuple[str, ...]], ...] = tuple(TABLE_PARTITIONS.items())
+
+    def partition_columns(self, table: str) -> tuple[str, ...]:
+        return dict(self.partitions).get(table, ())
 
     def path(self, table: str) -> str:
         layer, name = split_name(table)
@@ -84,7 +112,21 @@ class Warehouse:
         return bool(fs.exists(hpath))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        """Read a table by path, with its declared columns in declared order.
+
+        Raw inputs keep any extra source columns; their declared schema is
+        used only when the table holds no files to infer it from.
+        """
+        schema = declared_schema(table)
+        reader = spark.read
+        if schema is not None and table not in OPEN_SCHEMA_TABLES:
+            return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+        try:
+            return reader.parquet(self.path(table))
+        except AnalysisException as exc:
+            if schema is None or "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
     def ensure_layer(self, spark: SparkSession, layer: str) -> None:
         """Create the layer's database if absent; an existing one is kept."""
@@ -102,8 +144,16 @@ class Warehouse:
         self.ensure_layer(spark, layer)
         qualified = f"`{layer}`.`{name}`"
         location = _quote_path(self.path(table))
+        partition_by = self.partition_columns(table)
         if not spark.catalog.tableExists(f"{layer}.{name}"):
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+            schema = declared_schema(table)
+            columns = ""
+            if schema is not None and table not in OPEN_SCHEMA_TABLES:
+                columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ") "
+            partitioned = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by and columns else ""
+            spark.sql(f"CREATE TABLE {qualified} {columns}USING parquet {partitioned}LOCATION '{location}'")
+            if partition_by:
+                spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
             return
         details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
         if details.get("Location", "").rstrip("/") != qualified_path(spark, self.path(table)).rstrip("/"):
@@ -112,32 +162,35 @@ class Warehouse:
             else:
                 log.warning("catalog table %s is managed elsewhere; left unchanged", table)
         spark.sql(f"REFRESH TABLE {qualified}")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
-    def write(
-        self,
-        df: DataFrame,
-        table: str,
-        mode: str = "replace",
-        partition_by: Sequence[str] = (),
-    ) -> int:
+    def write(self, df: DataFrame, table: str, mode: str = "replace") -> int:
         """Write ``df`` as ``table`` and return the number of rows written.
 
         The count is observed during the write itself, so the data is read
-        once. ``replace`` overwrites, ``append`` adds, ``fail`` raises
-        ``TableExistsError`` when the table is already there. With
-        ``partition_by`` a replace overwrites only the partitions present
-        in ``df``.
+        once. ``replace`` overwrites the whole table, ``append`` adds,
+        ``fail`` raises ``TableExistsError`` when the table is already
+        there, ``replace_partitions`` overwrites only the partitions present
+        in ``df``. A partitioned table is written through a rebalance, so
+        adaptive execution cuts each partition's rows into files of the
+        advisory size instead of one file per partition per task.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {sorted(SAVE_MODES)}, got {mode!r}")
         spark = df.sparkSession
         if mode == "fail" and self.exists(spark, table):
             raise TableExistsError(f"table {table} already exists at {self.path(table)}")
+        partition_by = self.partition_columns(table)
+        if mode == "replace_partitions" and not partition_by:
+            raise ValueError(f"table {table} is not partitioned")
         observation = Observation(f"rows_{uuid.uuid4().hex}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        balanced = df.hint("rebalance", *partition_by) if partition_by else df
+        observed = balanced.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode(SAVE_MODES[mode]).format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+            overwrite = "dynamic" if mode == "replace_partitions" else "static"
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
         writer.save(self.path(table))
         rows = int(observation.get.get("rows", 0))
         self.register_table(spark, table)
@@ -149,8 +202,7 @@ def table_load(
     warehouse: Warehouse,
     table: str = "raw.cpi_data",
     mode: str = "replace",
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Load ``df`` into a layer table; one row: table name and rows written."""
-    rows = warehouse.write(df, table, mode, partition_by)
+    rows = warehouse.write(df, table, mode)
     return df.sparkSession.createDataFrame([(table, rows)], LOAD_RESULT)
