@@ -136,34 +136,41 @@ class Warehouse:
             f"LOCATION '{_quote_path(self.layer_path(layer))}'"
         )
 
-    def register_table(self, spark: SparkSession, table: str) -> None:
-        """Point the catalog entry ``layer.name`` at this warehouse's files."""
+    def register_table(self, spark: SparkSession, table: str, schema: StructType | None = None) -> None:
+        """Point the catalog entry ``layer.name`` at this warehouse's files.
+
+        The entry is an external table with explicit columns and no
+        declared partitioning: partitions are found by listing the folder
+        when the table is read, so registering never walks every partition.
+        """
         if not self.register:
             return
         layer, name = split_name(table)
         self.ensure_layer(spark, layer)
         qualified = f"`{layer}`.`{name}`"
         location = _quote_path(self.path(table))
-        partition_by = self.partition_columns(table)
+        if schema is None:
+            schema = self.read(spark, table).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        create = f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{location}'"
         if not spark.catalog.tableExists(f"{layer}.{name}"):
-            schema = declared_schema(table)
-            columns = ""
-            if schema is not None and table not in OPEN_SCHEMA_TABLES:
-                columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ") "
-            partitioned = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by and columns else ""
-            spark.sql(f"CREATE TABLE {qualified} {columns}USING parquet {partitioned}LOCATION '{location}'")
-            if partition_by:
-                spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            spark.sql(create)
             return
         details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
-        if details.get("Location", "").rstrip("/") != qualified_path(spark, self.path(table)).rstrip("/"):
-            if details.get("Type", "").upper() == "EXTERNAL":
-                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            else:
-                log.warning("catalog table %s is managed elsewhere; left unchanged", table)
+        external = details.get("Type", "").upper() == "EXTERNAL"
+        moved = details.get("Location", "").rstrip("/") != qualified_path(spark, self.path(table)).rstrip("/")
+        changed = [f.name for f in spark.table(f"{layer}.{name}").schema.fields] != [f.name for f in schema.fields]
+        if not external:
+            log.warning("catalog table %s is managed elsewhere; left unchanged", table)
+            return
+        if changed:
+            # Only the catalog entry goes; an external table's files stay.
+            spark.sql(f"DROP TABLE {qualified}")
+            spark.sql(create)
+            return
+        if moved:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
     def write(self, df: DataFrame, table: str, mode: str = "replace") -> int:
         """Write ``df`` as ``table`` and return the number of rows written.
@@ -193,7 +200,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
         writer.save(self.path(table))
         rows = int(observation.get.get("rows", 0))
-        self.register_table(spark, table)
+        self.register_table(spark, table, df.schema)
         return rows
 
 
