@@ -176,3 +176,52 @@ def constraint_violations(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def series_gaps(readings: DataFrame, all_items: str = "overall") -> DataFrame:
+    """Calendar coverage of each state's all-items series.
+
+    One row per state (NULL is one series) with dated all-items rows:
+    first and last month, months the calendar span holds, months present,
+    months missing inside the span, and repeated readings of a month.
+    Changes count rows, so a series with missing months compares across
+    more than 12 months; this shows where.
+    """
+    rows = readings.where((F.col("division") == all_items) & F.col("date").isNotNull())
+    per_state = rows.groupBy("state").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.countDistinct("date").alias("months_present"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+    span = (F.months_between("last_date", "first_date").cast("long") + F.lit(1)).alias("months_in_span")
+    return per_state.select(
+        "state",
+        "first_date",
+        "last_date",
+        span,
+        "months_present",
+        (span - F.col("months_present")).alias("missing_months"),
+        (F.col("readings") - F.col("months_present")).alias("repeated_readings"),
+    )
+
+
+def late_reporters(readings: DataFrame, all_items: str = "overall") -> DataFrame:
+    """States whose last all-items month is before the table-wide latest month.
+
+    Such states have no row in latest-month reports. ``months_behind`` is
+    the calendar distance to the latest month of the whole table (any
+    state or division).
+    """
+    latest = readings.agg(F.max("date")).scalar()
+    last = (
+        readings.where((F.col("division") == all_items) & F.col("date").isNotNull())
+        .groupBy("state")
+        .agg(F.max("date").alias("last_date"))
+    )
+    return last.where(F.col("last_date") < latest).select(
+        "state",
+        "last_date",
+        latest.alias("latest_date"),
+        F.months_between(latest, F.col("last_date")).cast("long").alias("months_behind"),
+    )

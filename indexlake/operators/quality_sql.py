@@ -119,3 +119,29 @@ CONSTRAINT_VIOLATIONS_SQL = "SELECT col0 AS table_name, col1 AS rule, CAST(col2
         for q in _audit_sql(name, source)
     )
 ) + "\n) AS v(col0, col1, col2)"
+
+SERIES_GAPS_SQL = f"""
+WITH readings AS ({READINGS_SQL}),
+per_state AS (
+  SELECT state, MIN(date) AS first_date, MAX(date) AS last_date,
+         COUNT(DISTINCT date) AS months_present, COUNT(*) AS readings
+  FROM readings WHERE division = 'overall' AND date IS NOT NULL GROUP BY state
+)
+SELECT state, first_date, last_date,
+       CAST(date_diff('month', first_date, last_date) + 1 AS BIGINT) AS months_in_span,
+       months_present,
+       CAST(date_diff('month', first_date, last_date) + 1 AS BIGINT) - months_present AS missing_months,
+       readings - months_present AS repeated_readings
+FROM per_state
+"""
+
+LATE_REPORTERS_SQL = f"""
+WITH readings AS ({READINGS_SQL}),
+last AS (
+  SELECT state, MAX(date) AS last_date FROM readings
+  WHERE division = 'overall' AND date IS NOT NULL GROUP BY state
+)
+SELECT state, last_date, (SELECT MAX(date) FROM readings) AS latest_date,
+       CAST(date_diff('month', last_date, (SELECT MAX(date) FROM readings)) AS BIGINT) AS months_behind
+FROM last WHERE last_date < (SELECT MAX(date) FROM readings)
+"""

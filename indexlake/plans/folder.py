@@ -236,3 +236,11 @@ def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.constraint_violations(audited_tables(spark, data_dir))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.series_gaps(read_readings(spark, data_dir))
+
+
+def late_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_reporters(read_readings(spark, data_dir))

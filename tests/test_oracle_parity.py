@@ -48,6 +48,8 @@ CASES = {
     "layer_row_counts": quality_sql.LAYER_ROW_COUNTS_SQL,
     "mart_freshness": quality_sql.MART_FRESHNESS_SQL,
     "constraint_violations": quality_sql.CONSTRAINT_VIOLATIONS_SQL,
+    "series_gaps": quality_sql.SERIES_GAPS_SQL,
+    "late_reporters": quality_sql.LATE_REPORTERS_SQL,
 }
 
 # Reports whose row order is part of the result.
