@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exploration and analysis queries."""
+"""DuckDB statements for the exploration and analysis queries."""
 
 from indexlake.operators.staging_sql import READINGS_SQL
 

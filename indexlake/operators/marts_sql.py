@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marts, stated with plain windows."""
+"""DuckDB statements for the marts, stated with plain windows."""
 
 from indexlake.operators.staging_sql import STAGED_READINGS_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks."""
+"""DuckDB statements for the data-quality checks."""
 
 from indexlake.operators.analysis_sql import DATASET_PROFILE_SQL
 from indexlake.operators.marts_sql import (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports."""
+"""DuckDB statements for the reports."""
 
 from indexlake.operators.marts_sql import (
     INFLATION_BY_CATEGORY_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging queries.
+"""DuckDB statements for the staging queries.
 
 Each constant states what a query returns, over views named after the
 input tables (``cpi_data``, ``categories``, ``state_regions``,

@@ -36,6 +36,7 @@ def by_month(df):
 
 
 def test_lags_count_rows_on_a_complete_series(spark):
+    # Made-up series: 14 months rising by one point from 100.
     rows = [("S", d, "overall", "Overall", 100.0 + i) for i, d in enumerate(months(dt.date(2024, 1, 1), 14))]
     out = by_month(marts.inflation_by_state(staged_rows(spark, rows)))
     assert out[dt.date(2024, 1, 1)]["mom_change"] is None
@@ -98,6 +99,8 @@ def test_groups_of_copies_expand_to_every_row(spark, monkeypatch):
 
 
 def comparison_input(spark):
+    # Made-up latest-month readings: an area with no all-items row, a tie,
+    # and an area that reported only the month before.
     latest, before = dt.date(2025, 12, 1), dt.date(2025, 11, 1)
     rows = [
         ("Atlantis", latest, "02", "x", 120.0),

@@ -1,4 +1,4 @@
-"""Each query over a data folder equals its reference SQL run in DuckDB."""
+"""Each query over a data folder equals the DuckDB statement of what it returns."""
 
 from __future__ import annotations
 
