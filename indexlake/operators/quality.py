@@ -52,13 +52,19 @@ def row_count_reconciliation(raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def staging_null_metrics() -> dict:
+    """NULL counts of the staged readings as aggregate expressions, also
+    observed as metrics while the staged table is written."""
+    return {
+        "null_state": _nulls("state"),
+        "null_date": _nulls("date"),
+        "null_index": _nulls("index_value"),
+    }
+
+
 def staging_null_counts(staged: DataFrame) -> DataFrame:
     """NULL state, date and index values in the staged readings."""
-    return staged.agg(
-        _nulls("state").alias("null_state"),
-        _nulls("date").alias("null_date"),
-        _nulls("index_value").alias("null_index"),
-    )
+    return staged.agg(*[expr.alias(name) for name, expr in staging_null_metrics().items()])
 
 
 def staging_validation(raw: DataFrame, staged: DataFrame) -> DataFrame:

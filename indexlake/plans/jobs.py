@@ -8,10 +8,12 @@ audit log grows. Errors propagate; quality findings are logged warnings.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from indexlake.operators import marts, quality, staging
@@ -113,10 +115,22 @@ def staging_job(spark: SparkSession, config: RefreshConfig) -> DataFrame:
     raw = wh.read(spark, "raw.cpi_data")
     cats = wh.read(spark, "raw.categories")
     n_categories = wh.write(staging.stage_categories(cats), "staging.categories")
-    n_staged = wh.write(staging.stage_cpi_monthly(normalize_readings(raw), cats), "staging.cpi_monthly")
-    findings = quality.staging_validation(raw, wh.read(spark, "staging.cpi_monthly")).first()
+    # The checks are observed while the staged rows are written: the raw
+    # count on the scan side of the join, NULL counts on the output side.
+    raw_seen = Observation(f"raw_{uuid.uuid4().hex}")
+    counted_raw = raw.observe(raw_seen, F.count(F.lit(1)).alias("raw_count"))
+    staged = staging.stage_cpi_monthly(normalize_readings(counted_raw), cats)
+    null_metrics = quality.staging_null_metrics()
+    written = wh.write_observed(staged, "staging.cpi_monthly", metrics=null_metrics)
+    raw_count = int(raw_seen.get["raw_count"])
+    findings = {
+        "raw_count": raw_count,
+        "staged_count": written["rows"],
+        "counts_match": raw_count == written["rows"],
+        **{name: int(written[name]) for name in null_metrics},
+    }
     quality.warn_staging_findings(findings)
-    return _counts(spark, [("staging.categories", n_categories), ("staging.cpi_monthly", n_staged)])
+    return _counts(spark, [("staging.categories", n_categories), ("staging.cpi_monthly", written["rows"])])
 
 
 def state_table(spark: SparkSession, config: RefreshConfig, states: DataFrame | None = None) -> DataFrame:

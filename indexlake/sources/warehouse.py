@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -173,10 +174,15 @@ class Warehouse:
         spark.sql(f"REFRESH TABLE {qualified}")
 
     def write(self, df: DataFrame, table: str, mode: str = "replace") -> int:
-        """Write ``df`` as ``table`` and return the number of rows written.
+        return self.write_observed(df, table, mode)["rows"]
 
-        The count is observed during the write itself, so the data is read
-        once. ``replace`` overwrites the whole table, ``append`` adds,
+    def write_observed(
+        self, df: DataFrame, table: str, mode: str = "replace", metrics: Mapping[str, Column] | None = None
+    ) -> dict:
+        """Write ``df`` as ``table``; return the rows written and ``metrics``.
+
+        The count and any extra aggregate ``metrics`` are observed during
+        the write itself, so the data is read once. ``replace`` overwrites the whole table, ``append`` adds,
         ``fail`` raises ``TableExistsError`` when the table is already
         there, ``replace_partitions`` overwrites only the partitions present
         in ``df``. A partitioned table is written through a rebalance, so
@@ -193,15 +199,17 @@ class Warehouse:
             raise ValueError(f"table {table} is not partitioned")
         observation = Observation(f"rows_{uuid.uuid4().hex}")
         balanced = df.hint("rebalance", *partition_by) if partition_by else df
-        observed = balanced.observe(observation, F.count(F.lit(1)).alias("rows"))
+        extra = [column.alias(name) for name, column in (metrics or {}).items()]
+        observed = balanced.observe(observation, F.count(F.lit(1)).alias("rows"), *extra)
         writer = observed.write.mode(SAVE_MODES[mode]).format("parquet")
         if partition_by:
             overwrite = "dynamic" if mode == "replace_partitions" else "static"
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
         writer.save(self.path(table))
-        rows = int(observation.get.get("rows", 0))
+        values = dict(observation.get)
+        values["rows"] = int(values.get("rows", 0))
         self.register_table(spark, table, df.schema)
-        return rows
+        return values
 
 
 def table_load(
