@@ -1,6 +1,9 @@
 """Reports over the marts and the audit log.
 
-Each report sorts on unrounded values and rounds only what it shows, with
+The latest-month reports take an optional ``latest`` month: a mart has one
+row per staged reading with the same date, so the month can be read from
+the staged rows instead of planning the whole mart a second time inside the
+subquery. Each report sorts on unrounded values and rounds only what it shows, with
 ``round_report``. Every sort states its NULL placement and ends on a
 natural key, so equal values come out in a fixed order. Top-k reports keep
 only ``k`` rows per partition before the final merge.
@@ -8,17 +11,23 @@ only ``k`` rows per partition before the final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexlake.functions.scalar import round_report
 from indexlake.operators.latest import at_latest
 
 
-def latest_state_inflation(state_mart: DataFrame) -> DataFrame:
+def _at(mart: DataFrame, latest: Column | None) -> DataFrame:
+    """Rows at the latest month: ``latest`` when the caller knows it from a
+    cheaper source than the mart itself, else the mart's own latest date."""
+    return at_latest(mart) if latest is None else mart.where(F.col("date") == latest)
+
+
+def latest_state_inflation(state_mart: DataFrame, latest: Column | None = None) -> DataFrame:
     """Every state at the latest month, highest yearly change first (NULLs last)."""
     return (
-        at_latest(state_mart)
+        _at(state_mart, latest)
         .orderBy(
             F.col("yoy_change").desc_nulls_last(),
             F.col("state").asc_nulls_first(),
@@ -35,10 +44,10 @@ def latest_state_inflation(state_mart: DataFrame) -> DataFrame:
     )
 
 
-def latest_category_inflation(category_mart: DataFrame) -> DataFrame:
+def latest_category_inflation(category_mart: DataFrame, latest: Column | None = None) -> DataFrame:
     """Every category at the latest month, highest yearly change first (NULLs last)."""
     return (
-        at_latest(category_mart)
+        _at(category_mart, latest)
         .orderBy(
             F.col("yoy_change").desc_nulls_last(),
             F.col("division").asc_nulls_first(),
@@ -64,10 +73,10 @@ def state_rankings(comparison: DataFrame) -> DataFrame:
     )
 
 
-def top_inflation_states(state_mart: DataFrame, k: int = 5) -> DataFrame:
+def top_inflation_states(state_mart: DataFrame, k: int = 5, latest: Column | None = None) -> DataFrame:
     """The ``k`` states with the highest year-over-year change at the latest month."""
     return (
-        at_latest(state_mart)
+        _at(state_mart, latest)
         .where(F.col("yoy_change").isNotNull())
         .orderBy(F.col("yoy_change").desc(), F.col("state").asc_nulls_first())
         .limit(k)
@@ -101,19 +110,19 @@ def recent_load_summary(log: DataFrame, k: int = 5) -> DataFrame:
     return _newest_first(log).limit(k).select("table_name", "load_timestamp", "records_loaded", "load_status")
 
 
-def latest_inflation_rates(state_mart: DataFrame) -> DataFrame:
+def latest_inflation_rates(state_mart: DataFrame, latest: Column | None = None) -> DataFrame:
     """Every state's rounded yearly change at the latest month, NULLs first."""
     return (
-        at_latest(state_mart)
+        _at(state_mart, latest)
         .orderBy(F.col("yoy_change").desc_nulls_first(), F.col("state").asc_nulls_first())
         .select("state", round_report("yoy_change").alias("inflation_rate"))
     )
 
 
-def top_inflation_categories(category_mart: DataFrame, k: int = 5) -> DataFrame:
+def top_inflation_categories(category_mart: DataFrame, k: int = 5, latest: Column | None = None) -> DataFrame:
     """The ``k`` categories with the highest yearly change; NULL changes lead."""
     return (
-        at_latest(category_mart)
+        _at(category_mart, latest)
         .orderBy(
             F.col("yoy_change").desc_nulls_first(),
             F.col("division").asc_nulls_first(),

@@ -9,6 +9,7 @@ a lazy DataFrame; nothing runs until an action.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indexlake.operators import analysis, latest, marts, quality, reports, staging
 from indexlake.sources import dimensions, scans
@@ -138,12 +139,26 @@ def quick_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reports.
+def state_mart_and_month(spark: SparkSession, data_dir: str):
+    """The state mart and its latest month, read from the staged rows."""
+    staged = read_staged(spark, data_dir)
+    month = latest.latest_value(staged.where(F.col("division") == marts.ALL_ITEMS))
+    return marts.inflation_by_state(staged), month
+
+
+def category_mart_and_month(spark: SparkSession, data_dir: str):
+    """The category mart and its latest month, read from the staged rows."""
+    staged = read_staged(spark, data_dir)
+    month = latest.latest_value(staged.where(F.col("division") != marts.ALL_ITEMS))
+    return marts.inflation_by_category(staged), month
+
+
 def latest_state_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_state_inflation(inflation_by_state(spark, data_dir))
+    return reports.latest_state_inflation(*state_mart_and_month(spark, data_dir))
 
 
 def latest_category_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_category_inflation(inflation_by_category(spark, data_dir))
+    return reports.latest_category_inflation(*category_mart_and_month(spark, data_dir))
 
 
 def state_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +166,8 @@ def state_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_inflation_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_inflation_states(inflation_by_state(spark, data_dir))
+    mart, month = state_mart_and_month(spark, data_dir)
+    return reports.top_inflation_states(mart, latest=month)
 
 
 def category_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,11 +183,12 @@ def recent_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_inflation_rates(inflation_by_state(spark, data_dir))
+    return reports.latest_inflation_rates(*state_mart_and_month(spark, data_dir))
 
 
 def top_inflation_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_inflation_categories(inflation_by_category(spark, data_dir))
+    mart, month = category_mart_and_month(spark, data_dir)
+    return reports.top_inflation_categories(mart, latest=month)
 
 
 def state_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +234,9 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.mart_freshness(inflation_by_state(spark, data_dir))
+    # The state mart holds one row per staged all-items reading, same date.
+    staged = read_staged(spark, data_dir)
+    return quality.mart_freshness(staged.where(F.col("division") == marts.ALL_ITEMS))
 
 
 def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
