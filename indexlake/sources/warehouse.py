@@ -208,7 +208,11 @@ class Warehouse:
         writer.save(self.path(table))
         values = dict(observation.get)
         values["rows"] = int(values.get("rows", 0))
-        self.register_table(spark, table, df.schema)
+        try:
+            self.register_table(spark, table, df.schema)
+        except AnalysisException as exc:
+            # The files are committed; a catalog entry is a convenience.
+            log.warning("could not register %s in the catalog: %s", table, exc)
         return values
 
 
