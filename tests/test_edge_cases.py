@@ -235,3 +235,26 @@ def test_default_dimension_has_sixteen_states_in_five_regions(spark):
     assert states.count() == 16
     assert states.select("region").distinct().count() == 5
     assert states.schema == STATES
+
+
+def test_dimension_joins_without_broadcast_give_the_same_rows(spark, small_dir):
+    from indexlake.plans import folder
+
+    readings = folder.read_readings(spark, small_dir)
+    categories = folder.read_categories(spark, small_dir)
+    states = folder.read_states(spark, small_dir)
+    broadcast_staged = staging.stage_cpi_monthly(readings, categories)
+    shuffled_staged = staging.stage_cpi_monthly(readings, categories, broadcast_rows=0)
+    assert sorted(rows_of(broadcast_staged), key=row_key) == sorted(rows_of(shuffled_staged), key=row_key)
+    a = marts.state_comparison(broadcast_staged, states)
+    b = marts.state_comparison(broadcast_staged, states, broadcast_rows=0)
+    assert sorted(rows_of(a), key=row_key) == sorted(rows_of(b), key=row_key)
+
+
+def test_dates_from_timestamps_and_epoch_nanoseconds(spark):
+    stamp = dt.datetime(2025, 12, 1, 0, 0, 0)
+    nanos = int(dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000_000
+    as_ts = spark.createDataFrame([("S", stamp, "overall", 1.0)], "state string, date timestamp_ntz, division string, index double")
+    as_long = spark.createDataFrame([("S", nanos, "overall", 1.0)], "state string, date bigint, division string, index double")
+    assert normalize_readings(as_ts).first()["date"] == dt.date(2025, 12, 1)
+    assert normalize_readings(as_long).first()["date"] == dt.date(2025, 11, 1)
