@@ -150,34 +150,43 @@ def row_rules(df: DataFrame, keys: Sequence[tuple[str, ...]]) -> list[tuple[str,
     return rules
 
 
+def unique_rule(key: Sequence[str]) -> tuple[str, object]:
+    """Rows with a complete key minus distinct complete keys.
+
+    ``count(DISTINCT a, b)`` skips rows where any key column is NULL, so
+    both terms cover the same rows.
+    """
+    complete = F.lit(True)
+    for c in key:
+        complete = complete & F.col(c).isNotNull()
+    return "unique:" + ",".join(key), F.count_if(complete) - F.countDistinct(*key)
+
+
 def constraint_violations(
     tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[tuple[str, ...]]] = TABLE_KEYS
 ) -> DataFrame:
     """Count violations of the declared rules, one row per (table, rule).
 
-    Per-row rules of a table are counted in one aggregate. A unique key
-    counts rows with a complete key minus distinct keys, via a grouped
-    count whose partial aggregation collapses repeated keys map-side.
+    All rules of a table are counted in one aggregate, so each table is
+    read once; the distinct-key counts deduplicate keys map-side before
+    their shuffle.
     """
     parts = []
     for name, df in tables.items():
         table_keys = keys.get(name, [])
-        rules = row_rules(df, table_keys)
-        if rules:
-            counted = df.agg(
-                F.array(
-                    *[
-                        F.struct(F.lit(rule).alias("rule"), F.count_if(cond).cast("long").alias("violations"))
-                        for rule, cond in rules
-                    ]
-                ).alias("_r")
-            )
-            parts.append(counted.select(F.lit(name).alias("table_name"), F.inline("_r")))
-        for key in table_keys:
-            complete = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in key)))
-            grouped = complete.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-            dupes = grouped.agg(F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("long").alias("violations"))
-            parts.append(dupes.select(F.lit(name).alias("table_name"), F.lit("unique:" + ",".join(key)).alias("rule"), "violations"))
+        counted_rules = [(rule, F.count_if(cond)) for rule, cond in row_rules(df, table_keys)]
+        counted_rules += [unique_rule(key) for key in table_keys]
+        if not counted_rules:
+            continue
+        counted = df.agg(
+            F.array(
+                *[
+                    F.struct(F.lit(rule).alias("rule"), F.coalesce(count, F.lit(0)).cast("long").alias("violations"))
+                    for rule, count in counted_rules
+                ]
+            ).alias("_r")
+        )
+        parts.append(counted.select(F.lit(name).alias("table_name"), F.inline("_r")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
