@@ -109,8 +109,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}"
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        fs, hpath = _filesystem(spark, self.path(table))
-        return bool(fs.exists(hpath))
+        return path_exists(spark, self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table by path, with its declared columns in declared order.
@@ -160,7 +159,8 @@ class Warehouse:
         details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
         external = details.get("Type", "").upper() == "EXTERNAL"
         moved = details.get("Location", "").rstrip("/") != qualified_path(spark, self.path(table)).rstrip("/")
-        changed = [f.name for f in spark.table(f"{layer}.{name}").schema.fields] != [f.name for f in schema.fields]
+        registered = [c.name for c in spark.catalog.listColumns(f"{layer}.{name}")]
+        changed = sorted(registered) != sorted(f.name for f in schema.fields)
         if not external:
             log.warning("catalog table %s is managed elsewhere; left unchanged", table)
             return
@@ -174,6 +174,7 @@ class Warehouse:
         spark.sql(f"REFRESH TABLE {qualified}")
 
     def write(self, df: DataFrame, table: str, mode: str = "replace") -> int:
+        """Write ``df`` as ``table`` and return the number of rows written."""
         return self.write_observed(df, table, mode)["rows"]
 
     def write_observed(
@@ -182,10 +183,11 @@ class Warehouse:
         """Write ``df`` as ``table``; return the rows written and ``metrics``.
 
         The count and any extra aggregate ``metrics`` are observed during
-        the write itself, so the data is read once. ``replace`` overwrites the whole table, ``append`` adds,
-        ``fail`` raises ``TableExistsError`` when the table is already
-        there, ``replace_partitions`` overwrites only the partitions present
-        in ``df``. A partitioned table is written through a rebalance, so
+        the write itself, so the data is read once. ``replace`` overwrites
+        the whole table, ``append`` adds, ``fail`` raises
+        ``TableExistsError`` when the table is already there, and
+        ``replace_partitions`` overwrites only the partitions present in
+        ``df``. A partitioned table is written through a rebalance, so
         adaptive execution cuts each partition's rows into files of the
         advisory size instead of one file per partition per task.
         """
