@@ -258,3 +258,14 @@ def test_dates_from_timestamps_and_epoch_nanoseconds(spark):
     as_long = spark.createDataFrame([("S", nanos, "overall", 1.0)], "state string, date bigint, division string, index double")
     assert normalize_readings(as_ts).first()["date"] == dt.date(2025, 12, 1)
     assert normalize_readings(as_long).first()["date"] == dt.date(2025, 11, 1)
+
+
+def test_rank_across_many_ranges(spark):
+    from indexlake.operators.ranking import rank_descending_nulls_first
+
+    values = [None] * 3 + [float(i // 3) for i in range(6000)] + [2500.5] * 40
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double").repartition(7)
+    got = {r["id"]: r["rank"] for r in rank_descending_nulls_first(df, "v", ranges=5).collect()}
+    df.createOrReplaceTempView("many_ranges")
+    want = {r["id"]: r["r"] for r in spark.sql("SELECT id, RANK() OVER (ORDER BY v DESC NULLS FIRST) AS r FROM many_ranges").collect()}
+    assert got == want
