@@ -37,15 +37,20 @@ def latest_cpi_by_state(readings: DataFrame, all_items: str = ALL_ITEMS) -> Data
     )
 
 
-def dataset_profile(readings: DataFrame) -> DataFrame:
-    """Row count, date range and exact distinct counts of states and divisions."""
-    return readings.agg(
+def profile_aggregates() -> list:
+    """The aggregates of ``dataset_profile``, to combine with other checks."""
+    return [
         F.count(F.lit(1)).alias("total_records"),
         F.min("date").alias("earliest_date"),
         F.max("date").alias("latest_date"),
         F.countDistinct("state").alias("num_states"),
         F.countDistinct("division").alias("num_divisions"),
-    )
+    ]
+
+
+def dataset_profile(readings: DataFrame) -> DataFrame:
+    """Row count, date range and exact distinct counts of states and divisions."""
+    return readings.agg(*profile_aggregates())
 
 
 def approx_dataset_profile(readings: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
@@ -152,6 +157,7 @@ def quick_analysis_report(
     """
     trend = national_series(readings, national, all_items)
     levels = state_levels_vs_mean(readings, national, threshold, all_items)
-    national_value = latest_national_cpi(trend).select(F.col("index").alias("national_cpi"))
-    summary = national_value.crossJoin(price_gap(levels))
+    national_value = latest_national_cpi(trend).select("index").scalar()
+    gap = price_gap(levels)
+    summary = gap.select(national_value.alias("national_cpi"), *gap.columns)
     return QuickAnalysis(summary=summary, national_trend=trend, state_levels=levels)

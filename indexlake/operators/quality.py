@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from indexlake.operators.analysis import dataset_profile
+from indexlake.operators.analysis import profile_aggregates
 from indexlake.sources.scans import READING_COLUMNS, normalize_readings
 
 log = logging.getLogger(__name__)
@@ -39,16 +39,19 @@ def extract_validation(readings: DataFrame) -> DataFrame:
     """
     require_columns(readings)
     rows = normalize_readings(readings)
-    nulls = rows.agg(*[_nulls(c).alias(f"null_{c}") for c in READING_COLUMNS])
-    return nulls.crossJoin(dataset_profile(rows))
+    return rows.agg(
+        *[_nulls(c).alias(f"null_{c}") for c in READING_COLUMNS],
+        *profile_aggregates(),
+    )
 
 
 def row_count_reconciliation(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Raw against staged row counts; a mismatch reveals join fan-out."""
-    raw_count = raw.agg(F.count(F.lit(1)).alias("raw_count"))
-    staged_count = staged.agg(F.count(F.lit(1)).alias("staged_count"))
-    return raw_count.crossJoin(staged_count).withColumn(
-        "counts_match", F.col("raw_count") == F.col("staged_count")
+    staged_count = staged.agg(F.count(F.lit(1))).scalar()
+    return raw.agg(F.count(F.lit(1)).alias("raw_count")).select(
+        "raw_count",
+        staged_count.alias("staged_count"),
+        (F.col("raw_count") == staged_count).alias("counts_match"),
     )
 
 
@@ -69,10 +72,18 @@ def staging_null_counts(staged: DataFrame) -> DataFrame:
 
 def staging_validation(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Both staging checks in one row; ``passed`` is always true."""
-    return (
-        row_count_reconciliation(raw, staged)
-        .crossJoin(staging_null_counts(staged))
-        .withColumn("passed", F.lit(True))
+    counts = staged.agg(F.count(F.lit(1)).alias("staged_count"), *[
+        expr.alias(name) for name, expr in staging_null_metrics().items()
+    ])
+    raw_count = raw.agg(F.count(F.lit(1))).scalar()
+    return counts.select(
+        raw_count.alias("raw_count"),
+        "staged_count",
+        (raw_count == F.col("staged_count")).alias("counts_match"),
+        "null_state",
+        "null_date",
+        "null_index",
+        F.lit(True).alias("passed"),
     )
 
 

@@ -34,16 +34,14 @@ def rank_descending_nulls_first(
     """
     counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     probabilities = [i / ranges for i in range(1, ranges)]
-    bounds = counts.where(F.col("_v").isNotNull()).agg(
-        F.percentile_approx("_v", probabilities, accuracy).alias("_bounds")
-    )
+    bounds = counts.where(F.col("_v").isNotNull()).agg(F.percentile_approx("_v", probabilities, accuracy)).scalar()
     # Range 0 holds the largest values; NULLs form range -1, ranked first.
-    ranged = counts.crossJoin(F.broadcast(bounds)).withColumn(
+    ranged = counts.withColumn("_bounds", bounds).withColumn(
         "_r",
         F.when(F.col("_v").isNull(), F.lit(-1)).otherwise(
             F.coalesce(F.size(F.filter("_bounds", lambda b: b > F.col("_v"))), F.lit(0))
         ),
-    )
+    ).drop("_bounds")
     range_totals = ranged.groupBy("_r").agg(F.sum("_n").alias("_rn"))
     offsets = range_totals.select(
         "_r",

@@ -231,8 +231,8 @@ def run_validation(spark: SparkSession, warehouse: Warehouse) -> ValidationResul
     try:
         tables = {name: warehouse.read(spark, name) for name in VALIDATED_TABLES}
         counts = quality.layer_row_counts(tables)
-        fresh = quality.mart_freshness(tables["mart.inflation_by_state"])
-        report = counts.crossJoin(fresh)
+        fresh = quality.mart_freshness(tables["mart.inflation_by_state"]).scalar()
+        report = counts.withColumn("latest_date", fresh)
         report.count()
     except Exception as exc:
         log.error("validation could not read the layer tables: %s", exc)
