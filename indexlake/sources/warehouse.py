@@ -86,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder the caller made itself in this run (never table data)."""
+    fs, hpath = _filesystem(spark, path)
+    fs.delete(hpath, True)
+
+
 def _quote_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
