@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexlake.functions.scalar import exact_mean, percent_change
-from indexlake.operators.latest import latest_period_rows, latest_value
+from indexlake.operators.latest import latest_period_rows
 from indexlake.operators.ranking import rank_descending_nulls_first
 from indexlake.operators.series import row_offset_lags
 from indexlake.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
@@ -176,7 +176,6 @@ __all__ = [
     "division_pivot",
     "inflation_by_category",
     "inflation_by_state",
-    "latest_value",
     "pct_vs_cheapest",
     "region_enrichment",
     "state_comparison",
