@@ -4,9 +4,10 @@ Release files (Parquet readings, in any order, with late months and
 revisions) are read with Structured Streaming. Each micro-batch
 
 1. appends its readings to an accumulated readings table partitioned by
-   ``bucket`` (a hash of the state) and ``batch_id``; the write overwrites
-   only that batch's partitions, so a batch replayed after a restart
-   replaces its own rows instead of adding them twice;
+   ``batch_id``, tagged with ``bucket`` (a hash of the state) and sorted by
+   it within each file, so Parquet statistics skip untouched buckets; the
+   write overwrites only that batch's partition, so a batch replayed after
+   a restart replaces its own rows instead of adding them twice;
 2. recomputes ``inflation_by_state`` for the buckets the batch touched,
    from all readings accumulated in those buckets, and replaces exactly
    those bucket partitions of the mart.
@@ -59,9 +60,10 @@ class StateInflationSink:
             "batch_id", F.lit(int(batch_id)).cast("long")
         )
         (
-            tagged.write.mode("overwrite")
+            tagged.sortWithinPartitions("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
+            .partitionBy("batch_id")
             .parquet(self.readings_path)
         )
         # The set of touched buckets is bounded by ``buckets``.
