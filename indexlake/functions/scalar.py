@@ -20,8 +20,8 @@ def _col(c: Column | str) -> Column:
 def percent_change(value: Column | str, base: Column | str) -> Column:
     """``((value / base) - 1) * 100``, in that order of operations.
 
-    NULL when either side is NULL. A zero base raises under ANSI mode,
-    as it does in the warehouse database the marts were first defined on.
+    NULL when either side is NULL. A zero base raises under ANSI mode
+    rather than producing an infinite change.
     """
     return ((_col(value) / _col(base)) - F.lit(1.0)) * F.lit(100.0)
 
@@ -53,7 +53,7 @@ def nan_to_null(value: Column | str) -> Column:
 def parse_date(value: Column | str, source_type: DataType | None = None) -> Column:
     """Parse an observation month to a DATE; malformed text is an error.
 
-    Accepts DATE, TIMESTAMP (midnight stamps written by pandas), text such
+    Accepts DATE, TIMESTAMP (midnight stamps from other writers), text such
     as ``2025-12-01`` or ``2025-12-01 00:00:00``, and epoch nanoseconds read
     as BIGINT (``spark.sql.legacy.parquet.nanosAsLong``). A non-NULL value
     that cannot be parsed raises instead of silently turning into NULL.
