@@ -54,3 +54,16 @@ def test_the_league_rank_is_not_one_global_window(spark, small_dir):
 def test_both_category_lags_share_one_window(spark, small_dir):
     text = plan(folder.inflation_by_category(spark, small_dir))
     assert text.count("Window (") == 1 or text.count("Window [") == 1 or text.count(": Window") == 1
+
+
+def test_latest_month_prunes_month_partitions(spark, small_dir):
+    import tempfile
+
+    from indexlake.operators.latest import latest_period_rows
+    from indexlake.sources.warehouse import Warehouse
+
+    wh = Warehouse(tempfile.mkdtemp(prefix="indexlake-prune-"), register=False)
+    wh.write(folder.read_staged(spark, small_dir), "staging.cpi_monthly")
+    text = plan(latest_period_rows(wh.read(spark, "staging.cpi_monthly")))
+    assert "PartitionFilters: [isnotnull(date" in text
+    assert "= Subquery" in text or "= scalar-subquery" in text.lower()
