@@ -44,20 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a directory to write to.
-
-    The cluster's setting wins; ``fallback`` is used only when nothing is
-    configured, as in a local test session.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get("spark.checkpoint.dir", None) or fallback
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
-
-
 def split_bytes(total_bytes: int, cores: int, floor: int = 1 << 20, ceiling: int = 128 << 20) -> int:
     """Scan split size giving every core about two splits of the input.
 

@@ -269,3 +269,29 @@ def test_rank_across_many_ranges(spark):
     df.createOrReplaceTempView("many_ranges")
     want = {r["id"]: r["r"] for r in spark.sql("SELECT id, RANK() OVER (ORDER BY v DESC NULLS FIRST) AS r FROM many_ranges").collect()}
     assert got == want
+
+
+def test_release_files_by_granularity(spark):
+    import tempfile
+
+    from indexlake.sources.scans import cpi_scan, release_path
+
+    base = tempfile.mkdtemp(prefix="indexlake-release-")
+    # Made-up three-digit readings for the test.
+    rows = spark.createDataFrame([("S", dt.date(2025, 1, 1), "011", 101.5, "x")],
+                                 "state string, date date, division string, index double, note string")
+    rows.write.parquet(release_path(base, "3d"))
+    assert release_path(base) == f"{base}/cpi/cpi_2d_state.parquet"
+    read = cpi_scan(spark, release_path(base, "3d")).collect()
+    assert [tuple(r) for r in read] == [("S", dt.date(2025, 1, 1), "011", 101.5, "x")]
+    with pytest.raises(ValueError):
+        release_path(base, "5d")
+
+
+def test_run_stamps_follow_the_given_clock(spark):
+    from indexlake.functions.scalar import run_date_label, run_timestamp
+
+    clock = dt.datetime(2026, 3, 26, 9, 30, 0)
+    assert spark.range(1).select(run_timestamp(clock)).first()[0] == clock
+    assert run_date_label(clock) == "2026-03-26"
+    assert spark.range(1).select(run_timestamp()).first()[0] is not None
