@@ -64,3 +64,14 @@ def label_sample(labels: DataFrame, label: str, rows: int, key: str = "doc_id")
     order = (F.xxhash64("key"), F.col("key"))
     picked = [known.where(F.col("label") == value).orderBy(*order).limit(rows) for value in (0, 1)]
     return picked[0].unionByName(picked[1])
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``key, label, text`` of at most ``rows`` labelled documents of each class.
+
+    Only the sampled documents leave the scan. Of a repeated ``doc_id`` the
+    greatest text counts.
+    """
+    sample = F.broadcast(label_sample(labels, label, rows))
+    chosen = docs.select(F.col("doc_id").alias("key"), "text").join(sample, "key")
+    return chosen.groupBy("key", "label").agg(F.max("text").alias("text"))
