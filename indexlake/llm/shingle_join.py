@@ -16,6 +16,8 @@ from indexlake.llm.tables import free_name, written
 BANDS, ROWS = 24, 3
 # A task compares documents with at most about this many shingles in all.
 BLOCK_SHINGLES = 4_000_000
+# Cells of the filter that keeps other documents' texts from being shuffled; it may be broadcast.
+FILTER_CELLS = 1 << 20
 # Long lists are merged rather than probed when more candidates than this are left.
 PROBED_CANDIDATES = 32
 
@@ -201,7 +203,10 @@ def _links(docs: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFr
             yield pd.DataFrame(found, columns=["a", "b"])
         yield pd.DataFrame(linked(keys, sets), columns=["a", "b"])
 
-    texts = docs.select("doc_id", "text").join(tasks, "doc_id")
+    # Most documents are in no task. Their texts stay where they are, save those that share a cell with another one.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS)).alias("cell")
+    texts = docs.select("doc_id", "text", cell).join(F.broadcast(tasks.select(cell).distinct()), "cell", "left_semi")
+    texts = texts.drop("cell").hint("merge").join(tasks, "doc_id")
     return texts.repartition("task").sortWithinPartitions("task").mapInPandas(search, "a long, b long")
 
 
@@ -235,7 +240,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """The documents whose own id is their component's, with their own columns; rows without an id stay."""
     name = free_name(docs, "dropped")
     copies = link_documents(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias(name))
-    return docs.join(copies.distinct(), docs["doc_id"] == F.col(name), "left_anti")
+    return docs.hint("merge").join(copies.distinct(), docs["doc_id"] == F.col(name), "left_anti")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
