@@ -70,8 +70,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) ->
     """``key, label, text`` of at most ``rows`` labelled documents of each class.
 
     Only the sampled documents leave the scan. Of a repeated ``doc_id`` the
-    greatest text counts.
+    greatest text counts, and of equal texts with one label the smallest id.
     """
     sample = F.broadcast(label_sample(labels, label, rows))
     chosen = docs.select(F.col("doc_id").alias("key"), "text").join(sample, "key")
-    return chosen.groupBy("key", "label").agg(F.max("text").alias("text"))
+    chosen = chosen.groupBy("key", "label").agg(F.max("text").alias("text"))
+    return chosen.groupBy("label", "text").agg(F.min("key").alias("key")).select("key", "label", "text")

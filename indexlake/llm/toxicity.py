@@ -16,10 +16,14 @@ from indexlake.llm.calibration import Calibration, fit_calibration
 from indexlake.llm.tables import free_name, hash_bucket, labelled_texts, written
 
 # Labelled documents of each class that examples are taken from, at most.
-FIT_ROWS = 6_000
+FIT_ROWS = 3_000
 # A term takes part if toxic examples hold it so much more often than others that chance would do
 # so less than once in e^8.5 times (Chernoff's bound for a binomial count).
 MIN_EVIDENCE = 8.5
+# It must also be this many times as frequent in them: long toxic texts hold more of the common words too.
+MIN_RATE_RATIO = 5.0
+# And this share of them has it, or it may just stand in a few near copies of one text.
+MIN_TOXIC_SHARE = 0.01
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
 
@@ -149,7 +153,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Ex
     rate, both = toxic / max(1, toxic + clean), F.col("toxic") + F.col("clean")
     evidence = F.col("toxic") * F.log(F.col("toxic") / (both * F.lit(rate)))
     evidence += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * F.lit(1 - rate)))).otherwise(0)
-    marks = (F.col("toxic") > both * F.lit(rate)) & (evidence >= MIN_EVIDENCE)
+    often = F.col("toxic") * (clean + 1) >= MIN_RATE_RATIO * (F.col("clean") + 1) * (toxic + 1)
+    common = F.col("toxic") >= MIN_TOXIC_SHARE * toxic
+    marks = often & common & (evidence >= MIN_EVIDENCE)
     idf = F.log((F.lit(toxic + clean) + 1) / (F.col("toxic") + F.col("clean") + 1)) + 1
     marking = {r["term"]: r["idf"] for r in seen.where(marks).select("term", idf.alias("idf")).collect()}
 
