@@ -81,6 +81,15 @@ def text_measures(text: Column) -> Column:
     )
 
 
+def with_measures(docs: DataFrame, name: str, *columns: str | Column) -> DataFrame:
+    """The chosen columns and the text's measures.
+
+    The measures pass through a generator, because Catalyst would otherwise copy
+    their expression into every filter and column that reads them.
+    """
+    return docs.select(*columns, F.explode(F.array(text_measures(F.col("text")))).alias(name))
+
+
 def fails_base_rules(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
@@ -125,10 +134,9 @@ def choose_cutoffs(
     needs no correction. None is stricter than 100. A stratum with too few good
     documents for any proof has no row, and nothing of it is rejected.
     """
-    counts = holdout.groupBy("stratum", F.greatest("severity", F.lit(100)).alias("cutoff")).agg(
-        F.count("*").alias("at")
-    )
-    strata = holdout.groupBy("stratum").agg(F.count("*").alias("good"))
+    counts = holdout.groupBy("stratum", F.greatest("severity", F.lit(100)).alias("cutoff"))
+    counts = written(counts.agg(F.count("*").alias("at")), "severities")
+    strata = counts.groupBy("stratum").agg(F.sum("at").alias("good"))
     strata = strata.crossJoin(F.broadcast(strata.agg(F.count("*").alias("strata"))))
     # Only the counted severities and 100 itself can be the strictest safe cutoff.
     counts = counts.unionByName(strata.select("stratum", F.lit(100).alias("cutoff"), F.lit(0).cast("long").alias("at")))
@@ -173,9 +181,8 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     shuffled. Repeated rows are judged alike, and an empty table stays empty.
     """
     name = free_name(docs, "measures")
-    measured = docs.select("doc_id", "lang", text_measures(F.col("text")).alias("m"))
-    cutoffs = cutoffs_from_labels(measured, labels)
-    verdict = judge(docs.select(F.struct("*").alias("row"), "lang", text_measures(F.col("text")).alias(name)), cutoffs, name)
+    cutoffs = cutoffs_from_labels(with_measures(docs, "m", "doc_id", "lang"), labels)
+    verdict = judge(with_measures(docs, name, F.struct("*").alias("row"), "lang"), cutoffs, name)
     return verdict.where("verdict.kept").select("row.*")
 
 
