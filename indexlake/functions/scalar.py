@@ -90,17 +90,15 @@ def threshold_flag(value: Column | str, threshold: float) -> Column:
     return F.coalesce(_col(value) > F.lit(float(threshold)), F.lit(False))
 
 
-def exact_mean(value: Column | str, scale: int = 4) -> Column:
+def exact_mean(value: Column | str) -> Column:
     """Arithmetic mean that does not depend on partitioning or row order.
 
-    Each value is scaled to an integer number of ``10**-scale`` units, summed
-    exactly as BIGINT and divided once, so the mean is the correctly rounded
-    mean of those values whatever the order in which partial sums merge.
-    Index values carry at most one decimal; ``scale`` leaves headroom. NULLs
-    are skipped; an all-NULL group gives NULL.
+    The values are summed as decimals of 18 places, which hold every digit of
+    an index value, and divided once. NULLs are skipped; an all-NULL group
+    gives NULL.
     """
     v = _col(value)
-    unit = float(10**scale)
-    total = F.sum(F.round(v * F.lit(unit)).cast("long"))
+    unit = 10_000
+    total = F.sum(v.cast("decimal(38,18)")) * F.lit(unit)
     n = F.count(v)
-    return F.when(n > 0, total.cast("double") / (n.cast("double") * F.lit(unit)))
+    return F.when(n > 0, total.cast("double") / (n.cast("double") * F.lit(float(unit))))

@@ -59,7 +59,7 @@ def inflation_by_state(
     )
 
 
-def category_average(staged: DataFrame, all_items: str = ALL_ITEMS, scale: int = 4) -> DataFrame:
+def category_average(staged: DataFrame, all_items: str = ALL_ITEMS) -> DataFrame:
     """Unweighted mean index across states per month, division and name.
 
     All-items rows and NULL divisions are left out; every other reading
@@ -70,7 +70,7 @@ def category_average(staged: DataFrame, all_items: str = ALL_ITEMS, scale: int =
     return (
         staged.where(F.col("division") != all_items)
         .groupBy("date", "division", "category_name")
-        .agg(exact_mean("index_value", scale).alias("avg_index"))
+        .agg(exact_mean("index_value").alias("avg_index"))
     )
 
 
@@ -88,7 +88,7 @@ def inflation_by_category(
     division holds one row per month and name, so its window is small.
     """
     month, year = offsets
-    avg = category_average(staged, all_items, scale)
+    avg = category_average(staged, all_items)
     w = Window.partitionBy("division").orderBy(
         F.col("date").asc_nulls_last(), F.col("category_name").asc_nulls_first()
     )

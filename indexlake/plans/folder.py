@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexlake.operators import analysis, latest, marts, quality, reports, staging
+from indexlake.operators import analysis, comparisons, latest, marts, quality, reports, staging
 from indexlake.sources import dimensions, scans
 
 TABLES = ("cpi_data", "categories", "state_regions", "load_metadata")
@@ -69,6 +69,14 @@ def inflation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.inflation_by_state(read_staged(spark, data_dir))
 
 
+def calendar_yoy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.calendar_yoy_by_state(inflation_by_state(spark, data_dir))
+
+
+def regional_inflation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.regional_inflation_summary(inflation_by_state(spark, data_dir), read_states(spark, data_dir))
+
+
 def category_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.category_average(read_staged(spark, data_dir))
 

@@ -86,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When the last write to the folder was committed, in milliseconds; None if none was."""
+    fs, mark = _filesystem(spark, f"{path}/_SUCCESS")
+    return fs.getFileStatus(mark).getModificationTime() if fs.exists(mark) else None
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Remove a folder the caller made itself in this run (never table data)."""
     fs, hpath = _filesystem(spark, path)
@@ -111,11 +117,25 @@ class Warehouse:
         layer, name = split_name(table)
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
+    def pending_path(self, table: str) -> str:
+        """Where a replacement is completed before it takes the table's place."""
+        layer, name = split_name(table)
+        return f"{self.root.rstrip('/')}/_pending/{layer}/{name}"
+
+    def current_path(self, spark: SparkSession, table: str) -> str:
+        """The folder that holds the table's latest complete rows.
+
+        That is the pending one from the moment a replacement is complete
+        until it has been copied to the table's own folder.
+        """
+        ready, done = (finished_at(spark, p) for p in (self.pending_path(table), self.path(table)))
+        return self.pending_path(table) if ready and ready > (done or 0) else self.path(table)
+
     def layer_path(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        return path_exists(spark, self.path(table))
+        return path_exists(spark, self.current_path(spark, table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table by path, with its declared columns in declared order.
@@ -124,15 +144,15 @@ class Warehouse:
         used only when the table holds no files to infer it from.
         """
         schema = declared_schema(table)
-        reader = spark.read
+        reader, path = spark.read, self.current_path(spark, table)
         if schema is not None and table not in OPEN_SCHEMA_TABLES:
-            return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+            return reader.schema(schema).parquet(path).select(*schema.fieldNames())
         try:
-            return reader.parquet(self.path(table))
+            return reader.parquet(path)
         except AnalysisException as exc:
             if schema is None or "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-            return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+            return reader.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def ensure_layer(self, spark: SparkSession, layer: str) -> None:
         """Create the layer's database if absent; an existing one is kept."""
@@ -179,6 +199,20 @@ class Warehouse:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
 
+    @staticmethod
+    def _save(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...], overwrite: str = "static") -> None:
+        writer = df.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
+        writer.parquet(path)
+
+    def _finish_replace(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        """Copy a complete replacement, perhaps one that an earlier run left, to the table's folder."""
+        pending, partition_by = self.pending_path(table), self.partition_columns(table)
+        if self.current_path(spark, table) == pending:
+            rows = spark.read.schema(schema).parquet(pending)
+            self._save(rows.hint("rebalance", *partition_by) if partition_by else rows, self.path(table), "overwrite", partition_by)
+
     def write(self, df: DataFrame, table: str, mode: str = "replace") -> int:
         """Write ``df`` as ``table`` and return the number of rows written."""
         return self.write_observed(df, table, mode)["rows"]
@@ -196,6 +230,10 @@ class Warehouse:
         ``df``. A partitioned table is written through a rebalance, so
         adaptive execution cuts each partition's rows into files of the
         advisory size instead of one file per partition per task.
+
+        ``replace`` completes the new rows in a folder beside the table and
+        copies them over it afterwards. Readers see the old rows until the new
+        ones are complete, and the new ones from then on, wherever it stops.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {sorted(SAVE_MODES)}, got {mode!r}")
@@ -209,11 +247,14 @@ class Warehouse:
         balanced = df.hint("rebalance", *partition_by) if partition_by else df
         extra = [column.alias(name) for name, column in (metrics or {}).items()]
         observed = balanced.observe(observation, F.count(F.lit(1)).alias("rows"), *extra)
-        writer = observed.write.mode(SAVE_MODES[mode]).format("parquet")
-        if partition_by:
+        if mode == "replace":
+            self._save(observed, self.pending_path(table), "overwrite", partition_by)
+            self._finish_replace(spark, table, df.schema)
+            remove_path(spark, self.pending_path(table))
+        else:
+            self._finish_replace(spark, table, df.schema)
             overwrite = "dynamic" if mode == "replace_partitions" else "static"
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
-        writer.save(self.path(table))
+            self._save(observed, self.path(table), SAVE_MODES[mode], partition_by, overwrite)
         values = dict(observation.get)
         values["rows"] = int(values.get("rows", 0))
         try:
