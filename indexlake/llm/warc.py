@@ -19,6 +19,7 @@ from indexlake.llm.tables import scratch_folder, written
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Records in one archive file at most, which bounds what a reading task holds.
 RECORDS_PER_FILE = 20_000
+READ_BYTES = 1 << 14
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 HEXADECIMAL, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -106,15 +107,21 @@ def write_archives(resolved: DataFrame, folder: str, captured: datetime | None =
 
 
 def members(data: bytes) -> Iterator[bytes]:
-    """The content of each gzip member in turn."""
-    rest = memoryview(data)
-    while rest:
-        unzip = zlib.decompressobj(wbits=31)
-        content = unzip.decompress(rest)
-        if not unzip.eof:
-            raise ValueError("the archive ends within a record")
-        rest = rest[len(rest) - len(unzip.unused_data) :]
-        if content:
+    """The content of each gzip member in turn.
+
+    The archive is read in short stretches, because the decompressor copies
+    whatever of its input lies behind the member's end.
+    """
+    view, at = memoryview(data), 0
+    while at < len(view):
+        unzip, parts = zlib.decompressobj(wbits=31), []
+        while not unzip.eof:
+            stretch = view[at : at + READ_BYTES]
+            if not stretch:
+                raise ValueError("the archive ends within a record")
+            parts.append(unzip.decompress(stretch))
+            at += len(stretch) - len(unzip.unused_data)
+        if content := b"".join(parts):
             yield content
 
 
