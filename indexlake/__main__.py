@@ -33,6 +33,8 @@ REPORTS = (
     "top_inflation_categories",
     "state_price_comparison",
     "quick_analysis_report",
+    "national_series",
+    "state_levels_vs_mean",
     "dataset_profile",
     "late_reporters",
     "series_gaps",
@@ -49,6 +51,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--landing", help="folder for landing copies")
     parser.add_argument("--backup", help="root URI of dated snapshots (enables the backup)")
     parser.add_argument("--rows", type=int, default=50, help="rows of a report to print")
+    parser.add_argument("--reset", action="store_true", help="setup: empty the existing tables, except the load log")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.command == "report" and (not args.name or not args.data):
@@ -74,7 +77,7 @@ def run(args: argparse.Namespace) -> None:
     audit = LoadAudit(config.warehouse)
     states = folder.read_states(spark, args.data) if args.data else None
     if args.command == "setup":
-        out = layers.layer_setup(spark, config.warehouse, audit)
+        out = layers.layer_setup(spark, config.warehouse, audit, args.reset)
         if states is not None:
             layers.declare_layer_tables(spark, config.warehouse, states)
     elif args.command == "ingest":

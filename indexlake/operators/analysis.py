@@ -78,6 +78,16 @@ def distinct_divisions(readings: DataFrame, all_items: str = ALL_ITEMS) -> DataF
     )
 
 
+def latest_state_levels(readings: DataFrame, national: str = NATIONAL, all_items: str = ALL_ITEMS) -> DataFrame:
+    """``state, index`` of the all-items readings of the latest month, without the national row, in no order."""
+    return readings.where(
+        (F.col("division") == all_items)
+        & (F.col("date") == latest_value(readings, "date"))
+        & F.col("state").isNotNull()
+        & (F.col("state") != national)
+    ).select("state", "index")
+
+
 def state_levels_vs_mean(
     readings: DataFrame,
     national: str = NATIONAL,
@@ -86,13 +96,7 @@ def state_levels_vs_mean(
 ) -> DataFrame:
     """Latest all-items index per state (national row left out), with the
     cross-state mean and a strict above-threshold flag. Highest first."""
-    month = latest_value(readings, "date")
-    rows = readings.where(
-        (F.col("division") == all_items)
-        & (F.col("date") == month)
-        & F.col("state").isNotNull()
-        & (F.col("state") != national)
-    ).select("state", "index")
+    rows = latest_state_levels(readings, national, all_items)
     mean = rows.agg(exact_mean("index")).scalar()
     return rows.select(
         "state",
@@ -158,6 +162,6 @@ def quick_analysis_report(
     trend = national_series(readings, national, all_items)
     levels = state_levels_vs_mean(readings, national, threshold, all_items)
     national_value = latest_national_cpi(trend).select("index").scalar()
-    gap = price_gap(levels)
+    gap = price_gap(latest_state_levels(readings, national, all_items))
     summary = gap.select(national_value.alias("national_cpi"), *gap.columns)
     return QuickAnalysis(summary=summary, national_trend=trend, state_levels=levels)

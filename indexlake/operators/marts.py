@@ -11,7 +11,6 @@ from indexlake.functions.scalar import exact_mean, percent_change
 from indexlake.operators.latest import latest_period_rows
 from indexlake.operators.ranking import rank_descending_nulls_first
 from indexlake.operators.series import row_offset_lags
-from indexlake.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 ALL_ITEMS = "overall"
 MONTH_OFFSET = 1
@@ -116,16 +115,13 @@ def division_pivot(latest_rows: DataFrame, codes: Mapping[str, str] = PIVOT_CODE
     return latest_rows.groupBy("state", F.col("date").alias("latest_date")).agg(*measures)
 
 
-def region_enrichment(
-    pivot: DataFrame, states: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def region_enrichment(pivot: DataFrame, states: DataFrame) -> DataFrame:
     """Add the region of each state by exact name; unknown states keep NULL.
 
-    The dimension has one row per area and grows with the data, so it is
-    broadcast only after a size check and joined with a shuffle otherwise.
+    The dimension has one row per area and grows with the data; Spark
+    broadcasts it while it is small and shuffles both sides beyond that.
     """
     dim = states.select(F.col("state_name").alias("_name"), F.col("region"))
-    dim = broadcast_if_small(dim, broadcast_rows)
     joined = pivot.join(dim, pivot["state"] == dim["_name"], "left")
     return joined.select(*[pivot[c] for c in pivot.columns], dim["region"])
 
@@ -146,9 +142,7 @@ def pct_vs_cheapest(pivot: DataFrame) -> DataFrame:
     return pivot.select("state", "overall_cpi", cheapest_premium(pivot).alias("pct_vs_cheapest"))
 
 
-def state_comparison(
-    staged: DataFrame, states: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def state_comparison(staged: DataFrame, states: DataFrame) -> DataFrame:
     """Latest-month league of states.
 
     Pivot of the latest month, region by exact name, global rank and the
@@ -156,7 +150,7 @@ def state_comparison(
     reports sort it.
     """
     pivot = division_pivot(latest_period_rows(staged))
-    enriched = region_enrichment(pivot, states, broadcast_rows)
+    enriched = region_enrichment(pivot, states)
     ranked = rank_descending_nulls_first(enriched, "overall_cpi", "rank_overall")
     return ranked.select(
         "state",

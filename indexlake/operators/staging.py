@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexlake.functions.scalar import default_label
-from indexlake.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 CATEGORY_LEVEL = 2
 DEFAULT_NAME = "Overall"
@@ -32,20 +31,18 @@ def stage_cpi_monthly(
     categories: DataFrame,
     level: int = CATEGORY_LEVEL,
     label: str = DEFAULT_NAME,
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Every reading with the English name of its level-2 category.
 
     A left equi-join on the exact division text; a reading with no match
     (the all-items code, unknown or variant codes, NULL divisions) is named
     ``label``, and a code listed twice at the level yields one row per
-    listing. The dictionary does not grow with the data and is broadcast
-    after a size check, so the readings are never shuffled for this join.
+    listing. The dictionary does not grow with the data, so Spark broadcasts
+    it by its own size limit and the readings aren't shuffled for this join.
     """
     names = categories.where(F.col("digits") == level).select(
         F.col("division").cast("string").alias("_code"), F.col("desc_en").alias("_name")
     )
-    names = broadcast_if_small(names, broadcast_rows)
     joined = readings.join(names, readings["division"] == names["_code"], "left")
     return joined.select(
         readings["state"],

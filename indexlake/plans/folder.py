@@ -135,7 +135,7 @@ def state_levels_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.price_gap(state_levels_vs_mean(spark, data_dir))
+    return analysis.price_gap(analysis.latest_state_levels(read_readings(spark, data_dir)))
 
 
 def latest_national_cpi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from indexlake.schemas import LAYER_TABLES
-from indexlake.sources.audit import SUCCESS, LoadAudit
-from indexlake.sources.warehouse import LAYER_COMMENTS, Warehouse
+from indexlake.sources.audit import AUDIT_TABLE, SUCCESS, LoadAudit
+from indexlake.sources.warehouse import Warehouse
 
 LAYERS = ("raw", "staging", "mart")
 # The set-up is audited as one load of the three layers.
@@ -42,16 +42,22 @@ DECLARED_TABLES = [
 ]
 
 
-def layer_setup(spark: SparkSession, warehouse: Warehouse, audit: LoadAudit) -> DataFrame:
+def layer_setup(spark: SparkSession, warehouse: Warehouse, audit: LoadAudit, reset: bool = False) -> DataFrame:
     """Create the raw, staging and mart layers when absent and audit the set-up.
 
-    Existing layers and their tables are kept. Each run appends one
+    Existing layers and their tables are kept. With ``reset`` their tables stay
+    declared but lose all rows, except the audit log. Each run appends one
     ``schema_initialization`` audit row with 3 records.
     """
     for layer in LAYERS:
         warehouse.ensure_layer(spark, layer)
+        for name in warehouse.tables(spark, layer) if reset else []:
+            table = f"{layer}.{name}"
+            if table != AUDIT_TABLE:
+                warehouse.write(spark.createDataFrame([], warehouse.read(spark, table).schema), table)
     audit.append(spark, SETUP_TABLE_NAME, len(LAYERS), SUCCESS)
-    return spark.createDataFrame([(layer, LAYER_COMMENTS[layer]) for layer in LAYERS], LAYER_LIST)
+    comments = [(layer, spark.catalog.getDatabase(warehouse.database(layer)).description) for layer in LAYERS]
+    return spark.createDataFrame(comments, LAYER_LIST)
 
 
 def declared_columns(spark: SparkSession) -> DataFrame:
@@ -83,23 +89,10 @@ def declare_layer_tables(spark: SparkSession, warehouse: Warehouse, states: Data
 
 
 def table_inventory(spark: SparkSession, warehouse: Warehouse, layers=LAYERS) -> DataFrame:
-    """Every table of each layer database with its row count.
-
-    Tables are listed from the session catalog; counts read the files.
-    """
-    parts = []
+    """Every table under the warehouse root with its row count."""
+    out = spark.createDataFrame([], INVENTORY)
     for layer in layers:
-        if not spark.catalog.databaseExists(layer):
-            continue
-        for table in spark.catalog.listTables(layer):
-            if table.isTemporary:
-                continue
-            name = f"{layer}.{table.name}"
-            counted = warehouse.read(spark, name).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-            parts.append(counted.select(F.lit(layer).alias("layer"), F.lit(table.name).alias("table_name"), "row_count"))
-    if not parts:
-        return spark.createDataFrame([], INVENTORY)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        for name in warehouse.tables(spark, layer):
+            rows = warehouse.read(spark, f"{layer}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+            out = out.unionByName(rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
     return out

@@ -93,7 +93,8 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Land both inputs, load the landing copies, stage, build marts, back up.
 
-    The two landing tasks are independent; each later task starts only when
+    The two landing tasks are independent: if one fails, the other still lands
+    its input before the refresh stops. Each later task starts only when
     the one before succeeded, after at most ``schedule.retries`` retries.
     The final tables equal those of ``full_refresh``; every load attempt,
     retried or not, adds its own audit row.
@@ -105,8 +106,18 @@ def scheduled_refresh(
     def retried(name, task):
         return run_with_retries(name, task, schedule.retries, schedule.retry_delay, sleep)
 
-    retried("extract_cpi", lambda: landing_snapshot(readings, config.landing_path("cpi_data")))
-    retried("extract_categories", lambda: category_landing(categories, config.landing_path("categories")))
+    extracts = {
+        "extract_cpi": lambda: landing_snapshot(readings, config.landing_path("cpi_data")),
+        "extract_categories": lambda: category_landing(categories, config.landing_path("categories")),
+    }
+    failures = []
+    for name, extract in extracts.items():
+        try:
+            retried(name, extract)
+        except StepError as exc:
+            failures.append(exc)
+    if failures:
+        raise failures[0]
     loaded = retried("load_to_database", lambda: landing_reload(spark, config, audit))
     staged = retried("transform_staging", lambda: staging_job(spark, config))
     marted = retried("build_marts", lambda: mart_job(spark, config, states))

@@ -104,10 +104,15 @@ def _quote_path(path: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the layer tables live. ``root`` is any Hadoop filesystem URI."""
+    """Where the layer tables live. ``root`` is any Hadoop filesystem URI.
+
+    Warehouses that share a catalog each need a ``database_prefix`` of their
+    own to be registered there: an entry that belongs to another root stays.
+    """
 
     root: str
     register: bool = True
+    database_prefix: str = ""
     partitions: tuple[tuple[str, tuple[str, ...]], ...] = tuple(TABLE_PARTITIONS.items())
 
     def partition_columns(self, table: str) -> tuple[str, ...]:
@@ -134,6 +139,18 @@ class Warehouse:
     def layer_path(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
 
+    def database(self, layer: str) -> str:
+        return f"{self.database_prefix}{layer}"
+
+    def tables(self, spark: SparkSession, layer: str) -> list[str]:
+        """Names of the layer's tables, from the folders under the root."""
+        names = set()
+        for folder in (self.layer_path(layer), f"{self.root.rstrip('/')}/_pending/{layer}"):
+            fs, path = _filesystem(spark, folder)
+            found = fs.listStatus(path) if fs.exists(path) else []
+            names |= {str(status.getPath().getName()) for status in found if status.isDirectory()}
+        return sorted(n for n in names if n[0] not in "._" and self.exists(spark, f"{layer}.{n}"))
+
     def exists(self, spark: SparkSession, table: str) -> bool:
         return path_exists(spark, self.current_path(spark, table))
 
@@ -158,12 +175,12 @@ class Warehouse:
         """Create the layer's database if absent; an existing one is kept."""
         comment = LAYER_COMMENTS.get(layer, "")
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{layer}` COMMENT '{_quote_path(comment)}' "
+            f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` COMMENT '{_quote_path(comment)}' "
             f"LOCATION '{_quote_path(self.layer_path(layer))}'"
         )
 
     def register_table(self, spark: SparkSession, table: str, schema: StructType | None = None) -> None:
-        """Point the catalog entry ``layer.name`` at this warehouse's files.
+        """Enter the table in the catalog, unless another warehouse has that entry.
 
         The entry is an external table with explicit columns and no
         declared partitioning: partitions are found by listing the folder
@@ -173,30 +190,29 @@ class Warehouse:
             return
         layer, name = split_name(table)
         self.ensure_layer(spark, layer)
-        qualified = f"`{layer}`.`{name}`"
+        database = self.database(layer)
+        qualified = f"`{database}`.`{name}`"
         location = _quote_path(self.path(table))
         if schema is None:
             schema = self.read(spark, table).schema
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         create = f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{location}'"
-        if not spark.catalog.tableExists(f"{layer}.{name}"):
+        if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(create)
             return
         details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
         external = details.get("Type", "").upper() == "EXTERNAL"
         moved = details.get("Location", "").rstrip("/") != qualified_path(spark, self.path(table)).rstrip("/")
-        registered = [c.name for c in spark.catalog.listColumns(f"{layer}.{name}")]
+        registered = [c.name for c in spark.catalog.listColumns(f"{database}.{name}")]
         changed = sorted(registered) != sorted(f.name for f in schema.fields)
-        if not external:
-            log.warning("catalog table %s is managed elsewhere; left unchanged", table)
+        if moved or not external:
+            log.warning("catalog table %s belongs to another warehouse; left unchanged", qualified)
             return
         if changed:
             # Only the catalog entry goes; an external table's files stay.
             spark.sql(f"DROP TABLE {qualified}")
             spark.sql(create)
             return
-        if moved:
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
 
     @staticmethod

@@ -243,12 +243,18 @@ def test_dimension_joins_without_broadcast_give_the_same_rows(spark, small_dir):
     readings = folder.read_readings(spark, small_dir)
     categories = folder.read_categories(spark, small_dir)
     states = folder.read_states(spark, small_dir)
-    broadcast_staged = staging.stage_cpi_monthly(readings, categories)
-    shuffled_staged = staging.stage_cpi_monthly(readings, categories, broadcast_rows=0)
-    assert sorted(rows_of(broadcast_staged), key=row_key) == sorted(rows_of(shuffled_staged), key=row_key)
-    a = marts.state_comparison(broadcast_staged, states)
-    b = marts.state_comparison(broadcast_staged, states, broadcast_rows=0)
-    assert sorted(rows_of(a), key=row_key) == sorted(rows_of(b), key=row_key)
+
+    def results():
+        staged = staging.stage_cpi_monthly(readings, categories)
+        return [sorted(rows_of(df), key=row_key) for df in (staged, marts.state_comparison(staged, states))]
+
+    usual = results()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert results() == usual
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_dates_from_timestamps_and_epoch_nanoseconds(spark):
