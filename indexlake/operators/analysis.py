@@ -56,13 +56,17 @@ def dataset_profile(readings: DataFrame) -> DataFrame:
 def approx_dataset_profile(readings: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """``dataset_profile`` with HyperLogLog++ distinct counts.
 
-    The sketches merge in any order, so the estimate does not depend on
-    partitioning; no shuffle of distinct values is needed.
+    The rows are first reduced to one per series, within each task before the
+    shuffle, so the sketches see few rows. They merge in any order, so the
+    estimate does not depend on partitioning.
     """
-    return readings.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.min("date").alias("earliest_date"),
-        F.max("date").alias("latest_date"),
+    series = readings.groupBy("state", "division").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("date").alias("_first"), F.max("date").alias("_last")
+    )
+    return series.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("total_records"),
+        F.min("_first").alias("earliest_date"),
+        F.max("_last").alias("latest_date"),
         F.approx_count_distinct("state", rsd).alias("num_states"),
         F.approx_count_distinct("division", rsd).alias("num_divisions"),
     )

@@ -42,42 +42,10 @@ WITH staged AS ({STAGED_READINGS_SQL})
 SELECT * FROM staged WHERE date = (SELECT MAX(date) FROM staged)
 """
 
-DIVISION_PIVOT_SQL = f"""
-WITH latest AS ({LATEST_PERIOD_ROWS_SQL})
-SELECT state, date AS latest_date,
-       MAX(CASE WHEN division = 'overall' THEN index_value END) AS overall_cpi,
-       MAX(CASE WHEN division = '01' THEN index_value END) AS food_cpi,
-       MAX(CASE WHEN division = '04' THEN index_value END) AS housing_cpi,
-       MAX(CASE WHEN division = '07' THEN index_value END) AS transport_cpi
-FROM latest
-GROUP BY state, date
-"""
-
-REGION_ENRICHMENT_SQL = f"""
-WITH pivoted AS ({DIVISION_PIVOT_SQL})
-SELECT p.*, s.region
-FROM pivoted p LEFT JOIN state_regions s ON p.state = s.state_name
-"""
-
-STATE_RANK_SQL = f"""
-WITH pivoted AS ({DIVISION_PIVOT_SQL})
-SELECT state, overall_cpi,
-       CAST(RANK() OVER (ORDER BY overall_cpi DESC NULLS FIRST) AS BIGINT) AS rank_overall
-FROM pivoted
-"""
-
-PCT_VS_CHEAPEST_SQL = f"""
-WITH pivoted AS ({DIVISION_PIVOT_SQL})
-SELECT state, overall_cpi,
-       ((overall_cpi / (SELECT MIN(overall_cpi) FROM pivoted)) - 1) * 100 AS pct_vs_cheapest
-FROM pivoted
-"""
-
-STATE_COMPARISON_SQL = f"""
-WITH pivoted AS ({DIVISION_PIVOT_SQL})
-SELECT p.state, p.latest_date, p.overall_cpi, p.food_cpi, p.housing_cpi, p.transport_cpi,
-       CAST(RANK() OVER (ORDER BY p.overall_cpi DESC NULLS FIRST) AS BIGINT) AS rank_overall,
-       s.region,
-       ((p.overall_cpi / (SELECT MIN(overall_cpi) FROM pivoted)) - 1) * 100 AS pct_vs_cheapest
-FROM pivoted p LEFT JOIN state_regions s ON p.state = s.state_name
+# One row per state of the comparison mart: those that report at the latest
+# month, repeated where the dimension lists a name more than once.
+COMPARED_STATES_SQL = f"""
+SELECT reporting.state
+FROM (SELECT DISTINCT state FROM ({LATEST_PERIOD_ROWS_SQL})) AS reporting
+LEFT JOIN state_regions ON state_regions.state_name = reporting.state
 """

@@ -110,6 +110,28 @@ def layer_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def refreshed_row_counts(
+    raw: DataFrame, categories: DataFrame, staged: DataFrame, compared: DataFrame, all_items: str = "overall"
+) -> DataFrame:
+    """Row counts of the layer tables as a refresh would leave them.
+
+    The state mart has a row per staged all-items reading and the category
+    mart one per month, division and name, so one pass over the staged rows
+    counts both without building them. ``compared`` has the rows of the
+    comparison mart, in any columns.
+    """
+    group = F.when(F.col("division") != all_items, F.struct("date", "division", "category_name"))
+    counts = {
+        "staging.cpi_monthly": F.count(F.lit(1)),
+        "mart.inflation_by_state": F.count_if(F.col("division") == all_items),
+        "mart.inflation_by_category": F.countDistinct(group),
+    }
+    rows = [F.struct(F.lit(name).alias("table_name"), n.alias("row_count")) for name, n in counts.items()]
+    from_staged = staged.agg(F.array(*rows).alias("_r")).select(F.inline("_r"))
+    others = {"raw.cpi_data": raw, "raw.categories": categories, "mart.state_comparison": compared}
+    return layer_row_counts(others).unionByName(from_staged)
+
+
 def mart_freshness(state_mart: DataFrame) -> DataFrame:
     """The latest month present in the state inflation mart."""
     return state_mart.agg(F.max("date").alias("latest_date"))

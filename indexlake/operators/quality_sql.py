@@ -2,9 +2,9 @@
 
 from indexlake.operators.analysis_sql import DATASET_PROFILE_SQL
 from indexlake.operators.marts_sql import (
+    COMPARED_STATES_SQL,
     INFLATION_BY_CATEGORY_SQL,
     INFLATION_BY_STATE_SQL,
-    STATE_COMPARISON_SQL,
 )
 from indexlake.operators.quality import DECIMAL_LIMIT, LENGTH_LIMITS, REQUIRED_MEASURES, TABLE_KEYS
 from indexlake.operators.staging_sql import (
@@ -49,14 +49,14 @@ nulls AS ({STAGING_NULL_COUNTS_SQL})
 SELECT counts.*, nulls.*, TRUE AS passed FROM counts CROSS JOIN nulls
 """
 
-# Source of each audited table, as built from the inputs.
+# Source of each audited table, as built from the inputs. The comparison mart is
+# left out; its audit has worked examples.
 TABLE_SOURCES_SQL = {
     "staging.cpi_monthly": STAGED_READINGS_SQL,
     "staging.categories": STAGED_CATEGORIES_SQL,
     "staging.states": STATE_DIMENSION_SQL,
     "mart.inflation_by_state": INFLATION_BY_STATE_SQL,
     "mart.inflation_by_category": INFLATION_BY_CATEGORY_SQL,
-    "mart.state_comparison": STATE_COMPARISON_SQL,
 }
 
 _COUNTED = {
@@ -65,7 +65,7 @@ _COUNTED = {
     "staging.cpi_monthly": STAGED_READINGS_SQL,
     "mart.inflation_by_state": INFLATION_BY_STATE_SQL,
     "mart.inflation_by_category": INFLATION_BY_CATEGORY_SQL,
-    "mart.state_comparison": STATE_COMPARISON_SQL,
+    "mart.state_comparison": COMPARED_STATES_SQL,
 }
 
 LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(

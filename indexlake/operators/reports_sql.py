@@ -1,10 +1,6 @@
 """DuckDB statements for the reports."""
 
-from indexlake.operators.marts_sql import (
-    INFLATION_BY_CATEGORY_SQL,
-    INFLATION_BY_STATE_SQL,
-    STATE_COMPARISON_SQL,
-)
+from indexlake.operators.marts_sql import INFLATION_BY_CATEGORY_SQL, INFLATION_BY_STATE_SQL
 
 
 def report_round(expr: str) -> str:
@@ -36,13 +32,6 @@ SELECT category_name, {report_round('avg_index')} AS avg_cpi, {report_round('mom
 FROM latest ORDER BY yoy_change DESC NULLS LAST, division ASC NULLS FIRST, category_name ASC NULLS FIRST
 """
 
-STATE_RANKINGS_SQL = f"""
-WITH comparison AS ({STATE_COMPARISON_SQL})
-SELECT rank_overall, state, {report_round('overall_cpi')} AS cpi,
-       {report_round('pct_vs_cheapest')} AS pct_above_cheapest, region
-FROM comparison ORDER BY rank_overall ASC, state ASC NULLS FIRST
-"""
-
 TOP_INFLATION_STATES_SQL = f"""{_STATE_LATEST}
 SELECT state, {report_round('yoy_change')} AS inflation_rate_pct
 FROM latest WHERE yoy_change IS NOT NULL
@@ -74,10 +63,3 @@ SELECT category_name, {report_round('yoy_change')} AS yoy_inflation
 FROM latest ORDER BY yoy_change DESC NULLS FIRST, division ASC NULLS FIRST, category_name ASC NULLS FIRST
 LIMIT 5
 """
-
-STATE_PRICE_COMPARISON_SQL = f"""
-WITH comparison AS ({STATE_COMPARISON_SQL})
-SELECT state, {report_round('overall_cpi')} AS cpi,
-       {report_round('pct_vs_cheapest')} AS pct_above_cheapest, region
-FROM comparison ORDER BY overall_cpi DESC NULLS FIRST, state ASC NULLS FIRST
-"""

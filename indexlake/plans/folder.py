@@ -224,21 +224,13 @@ def staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layer_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six counted tables as the pipeline would build them from the folder."""
-    staged = read_staged(spark, data_dir)
-    return {
-        "raw.cpi_data": read_readings(spark, data_dir),
-        "raw.categories": read_categories(spark, data_dir),
-        "staging.cpi_monthly": staged,
-        "mart.inflation_by_state": marts.inflation_by_state(staged),
-        "mart.inflation_by_category": marts.inflation_by_category(staged),
-        "mart.state_comparison": marts.state_comparison(staged, read_states(spark, data_dir)),
-    }
-
-
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.layer_row_counts(layer_tables(spark, data_dir))
+    return quality.refreshed_row_counts(
+        spark.read.parquet(table_path(data_dir, "cpi_data")),
+        read_categories(spark, data_dir),
+        read_staged(spark, data_dir),
+        region_enrichment(spark, data_dir),
+    )
 
 
 def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

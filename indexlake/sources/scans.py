@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
 from indexlake.functions.scalar import nan_to_null, parse_date
 
 READING_COLUMNS = ("state", "date", "division", "index")
+# Types that need no conversion.
+PASSED_TYPES = {"state": StringType(), "date": DateType(), "division": StringType()}
 CATEGORY_COLUMNS = ("division", "desc_en", "desc_bm", "digits")
 
 # File layout of a release: one file per code granularity.
@@ -30,14 +33,17 @@ def normalize_readings(df: DataFrame) -> DataFrame:
     becomes a DOUBLE with NaN stored as NULL, ``state`` and ``division``
     pass through untouched. Unknown extra columns follow the four known
     ones. Columns that are absent are left absent, so validation can name
-    them.
+    them. A column that already has its type is passed on as it is: an alias
+    would keep Spark from reusing one scan for two branches of a query.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     known = []
     for name in READING_COLUMNS:
         if name not in fields:
             continue
-        if name == "date":
+        if fields[name] == PASSED_TYPES.get(name):
+            known.append(F.col(name))
+        elif name == "date":
             known.append(parse_date(F.col("date"), fields["date"]).alias("date"))
         elif name == "index":
             known.append(nan_to_null(F.col("index")).alias("index"))

@@ -3,7 +3,7 @@
 Release files (Parquet readings, in any order, with late months and
 revisions) are read with Structured Streaming. Each micro-batch
 
-1. appends its readings to an accumulated readings table partitioned by
+1. appends its all-items readings to an accumulated readings table partitioned by
    ``batch_id``, tagged with ``bucket`` (a hash of the state) and sorted by
    it within each file, so Parquet statistics skip untouched buckets; the
    write overwrites only that batch's partition, so a batch replayed after
@@ -55,7 +55,7 @@ class StateInflationSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = normalize_readings(batch).select(*RAW_CPI.fieldNames())
+        rows = normalize_readings(batch).select(*RAW_CPI.fieldNames()).where(F.col("division") == marts.ALL_ITEMS)
         tagged = rows.withColumn("bucket", _bucket("state", self.buckets)).withColumn(
             "batch_id", F.lit(int(batch_id)).cast("long")
         )

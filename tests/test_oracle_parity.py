@@ -18,11 +18,6 @@ CASES = {
     "category_average": marts_sql.CATEGORY_AVERAGE_SQL,
     "inflation_by_category": marts_sql.INFLATION_BY_CATEGORY_SQL,
     "latest_period_rows": marts_sql.LATEST_PERIOD_ROWS_SQL,
-    "division_pivot": marts_sql.DIVISION_PIVOT_SQL,
-    "region_enrichment": marts_sql.REGION_ENRICHMENT_SQL,
-    "state_rank": marts_sql.STATE_RANK_SQL,
-    "pct_vs_cheapest": marts_sql.PCT_VS_CHEAPEST_SQL,
-    "state_comparison": marts_sql.STATE_COMPARISON_SQL,
     "national_series": analysis_sql.NATIONAL_SERIES_SQL,
     "latest_cpi_by_state": analysis_sql.LATEST_CPI_BY_STATE_SQL,
     "dataset_profile": analysis_sql.DATASET_PROFILE_SQL,
@@ -33,21 +28,18 @@ CASES = {
     "quick_analysis_report": analysis_sql.QUICK_ANALYSIS_REPORT_SQL,
     "latest_state_inflation": reports_sql.LATEST_STATE_INFLATION_SQL,
     "latest_category_inflation": reports_sql.LATEST_CATEGORY_INFLATION_SQL,
-    "state_rankings": reports_sql.STATE_RANKINGS_SQL,
     "top_inflation_states": reports_sql.TOP_INFLATION_STATES_SQL,
     "category_definitions": reports_sql.CATEGORY_DEFINITIONS_SQL,
     "load_history": reports_sql.LOAD_HISTORY_SQL,
     "recent_load_summary": reports_sql.RECENT_LOAD_SUMMARY_SQL,
     "latest_inflation_rates": reports_sql.LATEST_INFLATION_RATES_SQL,
     "top_inflation_categories": reports_sql.TOP_INFLATION_CATEGORIES_SQL,
-    "state_price_comparison": reports_sql.STATE_PRICE_COMPARISON_SQL,
     "extract_validation": quality_sql.EXTRACT_VALIDATION_SQL,
     "row_count_reconciliation": quality_sql.ROW_COUNT_RECONCILIATION_SQL,
     "staging_null_counts": quality_sql.STAGING_NULL_COUNTS_SQL,
     "staging_validation": quality_sql.STAGING_VALIDATION_SQL,
     "layer_row_counts": quality_sql.LAYER_ROW_COUNTS_SQL,
     "mart_freshness": quality_sql.MART_FRESHNESS_SQL,
-    "constraint_violations": quality_sql.CONSTRAINT_VIOLATIONS_SQL,
     "series_gaps": quality_sql.SERIES_GAPS_SQL,
     "late_reporters": quality_sql.LATE_REPORTERS_SQL,
 }
