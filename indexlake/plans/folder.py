@@ -1,8 +1,8 @@
-"""Run each query over a folder holding the four input tables.
+"""Run each query over a folder holding the input tables.
 
 The folder holds ``cpi_data``, ``categories``, ``state_regions`` and
 ``load_metadata`` as Parquet (a file or a folder each, named
-``<table>.parquet``). Every function takes ``(spark, data_dir)`` and returns
+``<table>.parquet``), for the drill-down also ``cpi_data_3d`` and ``cpi_data_4d``. Every function takes ``(spark, data_dir)`` and returns
 a lazy DataFrame; nothing runs until an action.
 """
 
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexlake.operators import analysis, comparisons, latest, marts, quality, reports, staging
+from indexlake.operators import analysis, comparisons, latest, marts, outages, quality, reports, staging
 from indexlake.sources import dimensions, scans
 
-TABLES = ("cpi_data", "categories", "state_regions", "load_metadata")
+TABLES = ("cpi_data", "cpi_data_3d", "cpi_data_4d", "categories", "state_regions", "load_metadata")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -77,6 +77,12 @@ def regional_inflation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.regional_inflation_summary(inflation_by_state(spark, data_dir), read_states(spark, data_dir))
 
 
+def inflation_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {2: "cpi_data", 3: "cpi_data_3d", 4: "cpi_data_4d"}
+    releases = {level: scans.cpi_scan(spark, table_path(data_dir, table)) for level, table in tables.items()}
+    return comparisons.inflation_drilldown(releases, read_categories(spark, data_dir))
+
+
 def category_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.category_average(read_staged(spark, data_dir))
 
@@ -186,6 +192,10 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.load_history(read_load_log(spark, data_dir))
 
 
+def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outages.load_outages(read_load_log(spark, data_dir))
+
+
 def recent_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recent_load_summary(read_load_log(spark, data_dir))
 

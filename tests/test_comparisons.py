@@ -77,3 +77,36 @@ def test_backup_rerun_with_no_rows_replaces_only_its_day(spark, tmp_path):
         dated_backup(spark, {"cpi": source}, root, day, enabled=True).collect()
     stored = spark.read.parquet(f"{root}/cpi").groupBy("snapshot_date").count().collect()
     assert [tuple(r) for r in stored] == [(dt.date(2024, 3, 1), 3)]
+
+
+READING = "state string, date date, division string, index double"
+
+
+def test_revisions_between_releases(spark):
+    day = dt.date(2021, 1, 1)
+    old = [("a", day, "01", 1.0), ("b", day, "01", 2.0), (None, None, "01", 3.0), ("d", day, "01", None), ("e", day, "01", None)]
+    new = [("a", day, "01", 1.5), ("c", day, "01", 2.0), (None, None, "01", 3.0), ("d", day, "01", 4.0), ("e", day, "01", None)]
+    found = comparisons.release_revisions(spark.createDataFrame(old, READING), spark.createDataFrame(new, READING))
+    assert {(r["state"], *tuple(r)[3:]) for r in found.collect()} == {
+        ("a", "revised", 1.0, 1.5, 0.5), ("b", "removed", 2.0, None, None),
+        ("c", "added", None, 2.0, None), ("d", "revised", None, 4.0, None),
+    }
+
+
+def test_drilldown_sets_codes_beside_their_parents(spark):
+    now, before = dt.date(2021, 3, 1), dt.date(2020, 3, 1)
+    levels = {
+        2: [("a", now, "01", 110.0), ("a", before, "01", 100.0), ("a", dt.date(2021, 4, 1), "01", 500.0)],
+        3: [("a", now, "011", 60.0), ("a", now, "011", 55.0), ("a", before, "011", 50.0), ("b", before, "011", 1.0)],
+        4: [("a", now, "0111", 5.0), ("a", before, "0111", 0.0), ("a", now, "0199", None), (None, now, "0111", 1.0)],
+    }
+    categories = [("011", "Food", 3), ("011", "Fare", 3), ("0111", None, 4), ("011", "A", 2)]
+    found = comparisons.inflation_drilldown(
+        {n: spark.createDataFrame(rows, READING) for n, rows in levels.items()},
+        spark.createDataFrame(categories, "division string, desc_en string, digits long"),
+    )
+    assert sorted((tuple(r) for r in found.collect()), key=lambda r: r[2]) == [
+        (3, "a", "011", "Fare", "01", 60.0, pytest.approx(20.0), pytest.approx(10.0)),
+        (4, "a", "0111", None, "011", 5.0, None, pytest.approx(20.0)),
+        (4, "a", "0199", None, "019", None, None, None),
+    ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from indexlake.operators import analysis_sql, marts_sql, quality_sql, reports_sql, staging_sql
+from indexlake.operators import analysis_sql, marts_sql, outages_sql, quality_sql, reports_sql, staging_sql
 from indexlake.plans import folder
 from tests.conftest import assert_same_rows
 
@@ -31,6 +31,7 @@ CASES = {
     "top_inflation_states": reports_sql.TOP_INFLATION_STATES_SQL,
     "category_definitions": reports_sql.CATEGORY_DEFINITIONS_SQL,
     "load_history": reports_sql.LOAD_HISTORY_SQL,
+    "load_outages": outages_sql.LOAD_OUTAGES_SQL,
     "recent_load_summary": reports_sql.RECENT_LOAD_SUMMARY_SQL,
     "latest_inflation_rates": reports_sql.LATEST_INFLATION_RATES_SQL,
     "top_inflation_categories": reports_sql.TOP_INFLATION_CATEGORIES_SQL,

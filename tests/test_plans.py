@@ -67,3 +67,15 @@ def test_latest_month_prunes_month_partitions(spark, small_dir):
     text = plan(latest_period_rows(wh.read(spark, "staging.cpi_monthly")))
     assert "PartitionFilters: [isnotnull(date" in text
     assert "= Subquery" in text or "= scalar-subquery" in text.lower()
+
+
+def test_state_mart_reads_its_input_once(spark, small_dir):
+    """The rows with lags and the further copies of a group share one grouping."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive execution finds shared exchanges only while it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(folder.inflation_by_state(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum("cpi_data.parquet" in line for line in text.splitlines()) == 1
