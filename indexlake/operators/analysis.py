@@ -13,9 +13,10 @@ from indexlake.operators.marts import ALL_ITEMS
 
 NATIONAL = "Nasional"
 THRESHOLD = 135.0
-# Relative standard deviation of the approximate distinct counts; the
-# estimate stays within a few deviations, well inside 5% of the exact count.
-APPROX_RSD = 0.01
+# Relative standard deviation asked of the approximate distinct counts: 5% of the
+# exact count are over three of them. A smaller one doubles the sketch's columns,
+# which take longer than the rows.
+APPROX_RSD = 0.0142
 
 
 def national_series(readings: DataFrame, national: str = NATIONAL, all_items: str = ALL_ITEMS) -> DataFrame:
