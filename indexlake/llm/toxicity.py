@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +19,17 @@ from indexlake.llm.calibration import Calibration, fit_calibration
 from indexlake.llm.tables import free_name, hash_bucket, labelled_texts, written
 
 # Labelled documents of each class that examples are taken from, at most.
-FIT_ROWS = 3_000
-# A term takes part if toxic examples hold it so much more often than others that chance would do
-# so less than once in e^8.5 times (Chernoff's bound for a binomial count).
-MIN_EVIDENCE = 8.5
-# It must also be this many times as frequent in them: long toxic texts hold more of the common words too.
-MIN_RATE_RATIO = 5.0
-# And this share of them has it, or it may just stand in a few near copies of one text.
-MIN_TOXIC_SHARE = 0.01
+FIT_ROWS = 6_000
+# Every term counts. Those that mark toxic or clean examples more clearly than chance would do once in
+# e^8.5 times count by how clearly they do; the others all count this little.
+CHANCE_EVIDENCE = 8.5
+LEAST_EVIDENCE = 0.001
 NEIGHBOURS = 15
-BLOCK_EXAMPLES = 64
+# Terms that more than this share of the examples have are stored as dense rows, which are multiplied faster.
+DENSE_SHARE = 0.08
+BATCH_TEXTS = 64
+# More than single-precision sums can be off.
+ROUNDING = 1e-4
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -35,103 +39,145 @@ def terms(text: str | None) -> Counter:
     return Counter(LETTERS.findall(text.lower())) if isinstance(text, str) else Counter()
 
 
+def _stretches(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the chosen stretches, one after the other, and each stretch's length."""
+    first, size = starts[chosen], starts[chosen + 1] - starts[chosen]
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum()), size
+
+
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Inverted index of labelled examples, in blocks that know each term's highest weight.
-
-    Postings are ordered by term, then by example, so a term's postings within
-    one block are neighbours.
-    """
+    """Labelled examples over all their terms, stored by example; each process orders them by term for itself."""
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
+    term_weights: np.ndarray
     labels: np.ndarray
     keys: np.ndarray
-    starts: np.ndarray  # of (term, block), in the postings
-    examples: np.ndarray
-    weights: np.ndarray
-    block_max: np.ndarray  # terms x blocks
+    # Where each example's terms start, the terms and their weights.
+    own_starts: np.ndarray
+    own_terms: np.ndarray
+    own_weights: np.ndarray
     calibration: Calibration | None = None
 
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row in the table of common terms, or -1, and that table of terms x examples."""
+        seen = np.bincount(self.own_terms, minlength=len(self.term_weights))
+        often = np.flatnonzero(seen > DENSE_SHARE * len(self.keys))
+        rows = np.full(len(seen), -1)
+        rows[often] = np.arange(len(often))
+        table = np.zeros((len(often), len(self.keys)), np.float32)
+        places = np.flatnonzero(rows[self.own_terms] >= 0)
+        table[rows[self.own_terms[places]], self._owners()[places]] = self.own_weights[places]
+        return rows, table
+
+    @cached_property
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each other term's postings start, and the postings' examples and weights."""
+        places = np.flatnonzero(self.common[0][self.own_terms] < 0)
+        order = places[np.argsort(self.own_terms[places], kind="stable")]
+        starts = np.append(0, np.cumsum(np.bincount(self.own_terms[places], minlength=len(self.term_weights))))
+        return starts, self._owners()[order], self.own_weights[order]
+
+    def _owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.keys)), np.diff(self.own_starts))
+
     def vector(self, found: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Known ones among the counted terms and their weights, of length 1 in all."""
-        at = [(self.vocabulary[t], found[t]) for t in found.keys() & self.vocabulary.keys()]
-        at.sort()
-        ids, counts = (np.array(x) for x in zip(*at)) if at else (np.zeros(0, int), np.zeros(0))
-        weights = (1 + np.log(counts)) * self.idf[ids] if at else counts
+        ids = np.array([self.vocabulary.get(term, -1) for term in found], int)
+        counts = np.array(list(found.values()), float)[ids >= 0]
+        ids = ids[ids >= 0]
+        weights = (1 + np.log(counts)) * self.term_weights[ids]
         return ids, weights / (np.linalg.norm(weights) or 1)
 
-    def _add(self, cosines: np.ndarray, ids: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
-        cells = (ids[:, None] * self.block_max.shape[1] + blocks).ravel()
-        first, size = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
-        places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        products = self.weights[places] * np.repeat(np.repeat(weights, len(blocks)), size)
-        cosines += np.bincount(self.examples[places], products, len(cosines))
-
-    def nearest(self, found: Mapping[str, int], leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The exact ``NEIGHBOURS`` nearest examples with a positive cosine, nearest first.
+    def nearest(
+        self, texts: Sequence[Mapping[str, int]], leave_out: Sequence[int] | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the exact ``NEIGHBOURS`` nearest examples with a positive cosine, nearest first.
 
-        The block with the highest bound is scored first; then only blocks whose
-        bound reaches the cosine of the last neighbour found so far.
+        Cosines with all examples are summed in single precision; those that may
+        be among the nearest are then summed again in double precision.
         """
-        ids, weights = self.vector(found)
-        cosines = np.zeros(len(self.labels))
-        if len(ids):
-            bounds = weights @ self.block_max[ids]
-            order = np.argsort(-bounds, kind="stable")
-            done = 1 + NEIGHBOURS // BLOCK_EXAMPLES
-            self._add(cosines, ids, weights, order[:done])
-            reached = np.partition(cosines, -NEIGHBOURS - 1)[-NEIGHBOURS - 1] if len(cosines) > NEIGHBOURS else 0
-            rest = order[done:]
-            self._add(cosines, ids, weights, rest[bounds[rest] >= max(reached - 1e-9, 1e-12)])
-        if leave_out is not None:
-            cosines[self.keys == leave_out] = 0
-        best = np.lexsort((np.arange(len(cosines)), -cosines))[:NEIGHBOURS]
-        best = best[cosines[best] > 0]
-        return best, cosines[best]
-
-    def vote(self, found: Mapping[str, int], leave_out: int | None = None) -> tuple[float, list[int]]:
-        """Share of toxic neighbours, nearer ones weighing more, and the neighbours' keys; -1 if there are none."""
-        best, cosines = self.nearest(found, leave_out)
-        if not len(best):
-            return -1.0, []
-        return float(cosines @ self.labels[best] / cosines.sum()), self.keys[best].tolist()
-
-
-def build_index(examples: pd.DataFrame, idf: dict[str, float]) -> ExampleIndex:
-    """Index of ``key, label, terms, counts`` rows over the terms of ``idf``."""
-    vocabulary = {term: i for i, term in enumerate(sorted(idf))}
-    weight = np.array([idf[term] for term in vocabulary] or [0.0])
-    rows = []
-    # Examples with the same strongest term stand together, which makes the blocks' bounds tight.
-    for key, label, names, counts in examples.itertuples(index=False, name=None):
-        ids = np.array([vocabulary[n] for n in names], int)
-        values = (1 + np.log(np.asarray(counts, float))) * weight[ids]
-        rows.append((int(ids[np.argmax(values)]), key, label, ids, values / np.linalg.norm(values)))
-    rows.sort(key=lambda row: row[:2])
-    blocks = max(1, -(-len(rows) // BLOCK_EXAMPLES))
-    lengths = [len(row[3]) for row in rows]
-    example = np.repeat(np.arange(len(rows)), lengths)
-    term = np.concatenate([row[3] for row in rows]) if rows else np.zeros(0, int)
-    values = np.concatenate([row[4] for row in rows]) if rows else np.zeros(0)
-    order = np.lexsort((example, term))
-    cells = term * blocks + example // BLOCK_EXAMPLES
-    block_max = np.zeros(len(weight) * blocks)
-    np.maximum.at(block_max, cells, values)
+        rows, table = self.common
+        starts, examples, posted = self.postings
+        wanted = np.zeros(len(self.term_weights))
+        for at in range(0, len(texts), BATCH_TEXTS):
+            vectors = [self.vector(found) for found in texts[at : at + BATCH_TEXTS]]
+            common = np.zeros((len(vectors), len(table)), np.float32)
+            for row, (ids, weights) in zip(common, vectors):
+                is_common = rows[ids] >= 0
+                row[rows[ids[is_common]]] = weights[is_common]
+            for i, (rough, (ids, weights)) in enumerate(zip(common @ table, vectors), at):
+                spans = [slice(*span) for span in zip(starts[ids].tolist(), starts[ids + 1].tolist())]
+                if spans:
+                    products = np.concatenate([posted[span] for span in spans])
+                    products *= np.repeat(weights.astype(np.float32), starts[ids + 1] - starts[ids])
+                    rough += np.bincount(np.concatenate([examples[span] for span in spans]), products, len(rough))
+                if leave_out is not None:
+                    rough[self.keys == leave_out[i]] = 0
+                reached = np.partition(rough, -NEIGHBOURS)[-NEIGHBOURS] if len(rough) > NEIGHBOURS else 0
+                best = np.flatnonzero((rough > 0) & (rough >= reached - ROUNDING))
+                wanted[ids] = weights
+                places, size = _stretches(self.own_starts, best)
+                products = self.own_weights[places] * wanted[self.own_terms[places]]
+                cosines = np.bincount(np.repeat(np.arange(len(best)), size), products, len(best))
+                wanted[ids] = 0
+                order = np.lexsort((best, -cosines))[:NEIGHBOURS]
+                yield best[order], cosines[order]
+
+    def votes(
+        self, texts: Sequence[Mapping[str, int]], leave_out: Sequence[int] | None = None
+    ) -> tuple[np.ndarray, list[list[int]]]:
+        """Each text's share of toxic neighbours, nearer ones weighing more, or -1 without any; and their keys."""
+        found = list(self.nearest(texts, leave_out))
+        shares = [float(c @ self.labels[best] / c.sum()) if len(best) else -1.0 for best, c in found]
+        return np.array(shares, float), [self.keys[best].tolist() for best, _ in found]
+
+
+def term_evidence(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarray:
+    """How clearly each term's examples differ from the toxic ``rate`` of all: chance would do it once in e^this times.
+
+    Chernoff's bound for a binomial count. It needs no least frequency, so the
+    terms of a rare language count as well.
+    """
+    both = toxic + clean
+    parts = ((toxic, both * rate), (clean, both * (1 - rate)))
+    return np.maximum(sum(n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-12)) for n, expected in parts), 0)
+
+
+def build_index(examples: pa.Table) -> ExampleIndex:
+    """Index of ``key, label, terms, counts`` rows; terms weigh by rarity and by evidence for either class."""
+    examples = examples.sort_by("key").combine_chunks()
+    keys, labels = (examples[name].to_numpy() for name in ("key", "label"))
+    lengths = pc.list_value_length(examples["terms"]).to_numpy().astype(np.int64)
+    names = pc.list_flatten(examples["terms"]).combine_chunks()
+    vocabulary = names.unique().sort()
+    term = pc.index_in(names, vocabulary).to_numpy().astype(np.int32)
+    counts = pc.list_flatten(examples["counts"]).to_numpy()
+    example = np.repeat(np.arange(len(keys), dtype=np.int32), lengths)
+
+    seen = np.bincount(term, minlength=len(vocabulary))
+    toxic = np.bincount(term, labels[example], len(vocabulary))
+    evidence = term_evidence(toxic, seen - toxic, labels.mean() if len(labels) else 0.5)
+    term_weights = (np.log((len(keys) + 1) / (seen + 1)) + 1) * np.where(
+        evidence >= CHANCE_EVIDENCE, evidence, LEAST_EVIDENCE
+    )
+    weights = (1 + np.log(counts)) * term_weights[term]
+    norms = np.sqrt(np.bincount(example, weights**2, len(keys)))
+    weights = (weights / norms[example]).astype(np.float32)
     return ExampleIndex(
-        vocabulary=vocabulary,
-        idf=weight,
-        labels=np.array([row[2] for row in rows], float),
-        keys=np.array([row[1] for row in rows], np.int64),
-        starts=np.searchsorted(cells[order], np.arange(len(weight) * blocks + 1)),
-        examples=example[order],
-        weights=values[order],
-        block_max=block_max.reshape(len(weight), blocks),
+        vocabulary={name: i for i, name in enumerate(vocabulary.to_pylist())},
+        term_weights=term_weights,
+        labels=labels.astype(float),
+        keys=keys,
+        own_starts=np.append(0, np.cumsum(lengths)),
+        own_terms=term,
+        own_weights=weights,
     )
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ExampleIndex:
-    """Index of at most ``FIT_ROWS`` labelled documents of each class, over the terms that mark toxic text.
+    """Index of at most ``FIT_ROWS`` labelled documents of each class, over all their terms.
 
     Each example's vote, taken without itself, calibrates the score at the
     classes' own rates in ``labels``.
@@ -146,34 +192,17 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Ex
     chosen = labelled_texts(docs, labels, label, FIT_ROWS)
     chosen = chosen.mapInPandas(extract, "key long, label int, terms array<string>, counts array<int>")
     chosen = written(chosen, "toxicity-examples")
-    totals = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    seen = chosen.select("label", F.explode("terms").alias("term")).groupBy("term")
-    seen = seen.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    rate, both = toxic / max(1, toxic + clean), F.col("toxic") + F.col("clean")
-    evidence = F.col("toxic") * F.log(F.col("toxic") / (both * F.lit(rate)))
-    evidence += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * F.lit(1 - rate)))).otherwise(0)
-    often = F.col("toxic") * (clean + 1) >= MIN_RATE_RATIO * (F.col("clean") + 1) * (toxic + 1)
-    common = F.col("toxic") >= MIN_TOXIC_SHARE * toxic
-    marks = often & common & (evidence >= MIN_EVIDENCE)
-    idf = F.log((F.lit(toxic + clean) + 1) / (F.col("toxic") + F.col("clean") + 1)) + 1
-    marking = {r["term"]: r["idf"] for r in seen.where(marks).select("term", idf.alias("idf")).collect()}
-
-    pairs = chosen.select("key", "label", F.explode(F.arrays_zip("terms", "counts")).alias("t"))
-    known = F.broadcast(docs.sparkSession.createDataFrame([(t,) for t in marking], "term string"))
-    pairs = pairs.join(known, F.col("t.terms") == F.col("term")).groupBy("key", "label")
-    examples = pairs.agg(F.collect_list("t.terms").alias("terms"), F.collect_list("t.counts").alias("counts"))
-    examples = examples.toPandas()
-    index = build_index(examples, marking)
-
-    votes = [
-        (index.vote(dict(zip(names, counts)), key)[0], value)
-        for key, value, names, counts in examples.itertuples(index=False, name=None)
-    ]
-    # Sampled documents without a marking term have no neighbours.
-    for value, total in ((0, clean), (1, toxic)):
-        votes += [(-1.0, value)] * (total - int((index.labels == value).sum()))
-    voted = pd.DataFrame(votes, columns=["vote", "label"])
+    index = build_index(chosen.toArrow())
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def leave_one_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [dict(zip(*row)) for row in zip(batch["terms"], batch["counts"])]
+            yield batch[["label"]].assign(vote=shared.value.votes(texts, batch["key"].tolist())[0])
+
+    voted = chosen.mapInPandas(leave_one_out, "label int, vote double").toPandas()
+    shared.destroy()
+    totals = voted["label"].value_counts()
     weight = voted["label"].map({v: rates.get(v, 0) / max(1, totals.get(v, 0)) for v in (0, 1)})
     return replace(index, calibration=fit_calibration(voted["vote"], voted["label"], weight))
 
@@ -181,17 +210,17 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Ex
 def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, ``predicted`` and ``evidence`` (keys of the nearest examples) in a struct ``toxicity``.
 
-    The whole text counts. Texts without any marking term, empty and NULL ones
-    among them, have no neighbours and get the chance of such texts. Repeated
-    rows are scored alike; an empty table gives no rows.
+    The whole text counts. Texts that share no term with any example, empty and
+    NULL ones among them, have no neighbours and get the chance of such texts.
+    Repeated rows are scored alike; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, predicted int, evidence array<long>")
     def judge(text: pd.Series) -> pd.DataFrame:
         known = shared.value
-        votes, evidence = zip(*(known.vote(terms(t)) for t in text))
-        score = known.calibration(np.array(votes))
+        votes, evidence = known.votes([terms(t) for t in text])
+        score = known.calibration(votes)
         return pd.DataFrame({"score": score, "predicted": (score >= threshold).astype(int), "evidence": evidence})
 
     return docs.withColumn(free_name(docs, "toxicity"), judge("text"))

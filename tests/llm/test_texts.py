@@ -145,17 +145,33 @@ def test_classifiers_on_held_out_labels(labelled):
     assert np.mean([r["toxicity"]["predicted"] == int(r["doc_id"] % 4 == 0) for r in scored]) > 0.95
 
 
-def test_block_bounds_find_the_exact_neighbours(labelled):
+def test_search_finds_the_exact_neighbours(labelled):
     docs, labels = labelled
     index = toxicity.fit_examples(docs, labels)
-    dense = np.zeros((len(index.labels), len(index.idf)))
-    blocks = index.block_max.shape[1]
-    cell = np.repeat(np.arange(len(index.starts) - 1), np.diff(index.starts))
-    dense[index.examples, cell // blocks] = index.weights
-    for row in docs.limit(60).collect():
-        ids, weights = index.vector(toxicity.terms(row["text"]))
+    assert 0 < len(index.common[1]) < len(index.term_weights)
+    dense = np.zeros((len(index.labels), len(index.term_weights)))
+    dense[np.repeat(np.arange(len(dense)), np.diff(index.own_starts)), index.own_terms] = index.own_weights
+    texts = [toxicity.terms(row["text"]) for row in docs.limit(100).collect()]
+    for found, (_, nearest) in zip(texts, index.nearest(texts), strict=True):
+        ids, weights = index.vector(found)
         cosines = np.sort(dense[:, ids] @ weights)[::-1][: toxicity.NEIGHBOURS]
-        assert index.nearest(toxicity.terms(row["text"]))[1] == pytest.approx(cosines[cosines > 0])
+        assert nearest == pytest.approx(cosines[cosines > 0])
+
+
+def test_toxic_texts_of_a_rare_language_are_found(spark):
+    """Texts made up for the test: the toxic word is grumbo, but zurrak in a language with 20 of 2,420 toxic texts."""
+    docs, labels = [], []
+    for i in range(5000):
+        rare = i >= 4800
+        toxic = i % 10 == 0 if rare else i % 2 == 0
+        docs.append(doc_row(i, sentence(i, 30) + (" zurrak" if rare else " grumbo") * 3 * toxic))
+        labels.append((i, int(toxic)))
+    index = toxicity.fit_examples(
+        spark.createDataFrame(docs, DOCS_SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    new = [doc_row(i, sentence(i, 30) + " zurrak" * 3 * (i % 2)) for i in range(9000, 9020)]
+    scored = toxicity.score_toxicity(spark.createDataFrame(new, DOCS_SCHEMA).drop("toxicity"), index).collect()
+    assert [r["toxicity"]["predicted"] for r in scored] == [r["doc_id"] % 2 for r in scored]
 
 
 def test_classifiers_take_odd_rows(odd_docs, no_docs, odd_labels):
