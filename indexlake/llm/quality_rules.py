@@ -132,7 +132,7 @@ def choose_cutoffs(
     only with chance ``error_chance`` / number of strata (Bonferroni). Within a
     stratum the cutoffs are tested from lax to strict until one fails, which
     needs no correction. None is stricter than 100. A stratum with too few good
-    documents for any proof has no row, and nothing of it is rejected.
+    documents for any proof has no row.
     """
     counts = holdout.groupBy("stratum", F.greatest("severity", F.lit(100)).alias("cutoff"))
     counts = written(counts.agg(F.count("*").alias("at")), "severities")
@@ -154,20 +154,37 @@ def choose_cutoffs(
 
 
 def cutoffs_from_labels(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cutoffs per language from ``doc_id, lang, m`` rows and ``labels`` (quality 1: good), written once."""
+    """Cutoffs from ``doc_id, lang, m`` rows and ``labels`` (quality 1: good), written once.
+
+    There is one per language with enough good documents for a proof, and one
+    for all languages together (``stratum.overall``), which counts as one more
+    test. That one bounds the false rejections of the whole, not of a language.
+    """
     good = labels.where("quality = 1").select("doc_id").distinct()
     holdout = measured.where(~fails_base_rules(F.col("m"))).join(good, "doc_id", "left_semi")
-    return written(choose_cutoffs(holdout.select(F.col("lang").alias("stratum"), severity(F.col("m")).alias("severity"))), "cutoffs")
+    own = F.struct(F.col("lang").alias("value"), F.lit(False).alias("overall"))
+    overall = F.struct(F.lit(None).cast("string").alias("value"), F.lit(True).alias("overall"))
+    holdout = holdout.select(severity(F.col("m")).alias("severity"), F.explode(F.array(own, overall)).alias("stratum"))
+    return written(choose_cutoffs(holdout), "cutoffs")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, measures: str = "m", stratum: str = "lang") -> DataFrame:
-    """Add ``severity``, ``cutoff``, ``base_failed`` and ``kept`` in a struct column ``verdict``."""
+    """Add ``severity``, ``cutoff``, ``base_failed`` and ``kept`` in a struct column ``verdict``.
+
+    Where a language has no cutoff of its own, the one for all languages holds.
+    Only if there are too few good documents for that one too is it NULL, and
+    the base rules alone decide.
+    """
     m = F.col(f"d.{measures}")
-    joined = measured.alias("d").join(cutoffs.alias("c"), F.expr(f"d.{stratum} <=> c.stratum"), "left")
-    above = F.coalesce(severity(m) > F.col("c.cutoff"), F.lit(False))
+    own = cutoffs.where("NOT stratum.overall").select("stratum.value", "cutoff")
+    overall = cutoffs.where("stratum.overall").select("cutoff")
+    joined = measured.alias("d").join(own.alias("c"), F.expr(f"d.{stratum} <=> c.value"), "left")
+    joined = joined.join(F.broadcast(overall.alias("o")), F.lit(True), "left")
+    cutoff = F.coalesce("c.cutoff", "o.cutoff")
+    above = F.coalesce(severity(m) > cutoff, F.lit(False))
     verdict = F.struct(
         severity(m).alias("severity"),
-        F.col("c.cutoff").alias("cutoff"),
+        cutoff.alias("cutoff"),
         fails_base_rules(m).alias("base_failed"),
         (~fails_base_rules(m) & ~above).alias("kept"),
     )

@@ -109,6 +109,15 @@ def test_quality_filter_keeps_columns_and_rejects_short_texts(odd_docs, no_docs,
     assert quality_rules.keep_good(no_docs, odd_labels).count() == 0
 
 
+def test_rare_languages_get_the_cutoff_of_all(spark):
+    rows = [(i, sentence(i, 60), "en" if i < 300 else "de") for i in range(320)]
+    # Made up for the test: texts full of symbols, in a language with few labels, one with none, and none given.
+    rows += [(400 + i, " *** ".join(sentence(i, 60).split()), lang) for i, lang in enumerate(("en", "de", "xx", None))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(320)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs, labels).collect()} == set(range(320))
+
+
 def test_calibration_is_monotone_and_keeps_rates():
     rng = np.random.default_rng(1)
     raw = rng.random(4000)
