@@ -89,16 +89,18 @@ def token_totals(spark: SparkSession, rollup: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of the corpus after its low-quality documents have been withdrawn.
+    """Token totals over all documents of the folder.
 
-    All documents arrive in one batch; those labelled as low quality leave in a
-    second one, by the counts they came with.
+    All documents arrive in one batch. Those labelled as low quality are
+    withdrawn in a second one and restored in a third, by the counts they came
+    with, so the totals cover them as well.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     counts = written(count_tokens(docs, tokenizer_path("word_bpe_49k.json")), "token-counts")
     rollup = scratch_folder(spark, "token-rollup")
     commit_batch(signed_changes(added=counts), rollup, "arrivals")
-    poor = labels.where("quality = 0").select("doc_id")
-    commit_batch(signed_changes(removed=counts.join(poor, "doc_id", "left_semi")), rollup, "withdrawals")
+    poor = counts.join(labels.where("quality = 0").select("doc_id"), "doc_id", "left_semi")
+    commit_batch(signed_changes(removed=poor), rollup, "withdrawals")
+    commit_batch(signed_changes(added=poor), rollup, "restorals")
     return token_totals(spark, rollup)

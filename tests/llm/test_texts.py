@@ -52,6 +52,13 @@ def test_token_counts_of_odd_rows(spark, odd_docs, no_docs):
     assert token_counts.token_totals(spark, scratch_folder(spark, "nothing")).count() == 0
 
 
+def test_corpus_totals_cover_every_document(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    counts = token_counts.count_tokens(docs, tokenizer_path("word_bpe_49k.json"))
+    expected = counts.groupBy(*token_counts.GROUP).agg(F.count("*"), F.sum("tokens"))
+    assert sorted(token_counts.corpus_token_totals(spark, small_dir).collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_packed_pieces_give_back_every_id(odd_docs, no_docs):
     path = tokenizer_path("word_bpe_49k.json")
     pieces = packing.pack_documents(odd_docs, path).toPandas()
