@@ -17,13 +17,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def percent_change(value: Column | str, base: Column | str) -> Column:
+def percent_change(value: Column | str, base: Column | str, zero_base_fails: bool = True) -> Column:
     """``((value / base) - 1) * 100``, in that order of operations.
 
-    NULL when either side is NULL. A zero base raises under ANSI mode
-    rather than producing an infinite change.
+    NULL when either side is NULL. A zero base raises under ANSI mode rather
+    than producing an infinite change, or gives NULL if it may not fail.
     """
-    return ((_col(value) / _col(base)) - F.lit(1.0)) * F.lit(100.0)
+    ratio = _col(value) / _col(base) if zero_base_fails else F.try_divide(_col(value), _col(base))
+    return (ratio - F.lit(1.0)) * F.lit(100.0)
 
 
 def round_report(value: Column | str, places: int = 2, digits: int = 15) -> Column:

@@ -29,6 +29,7 @@ def inflation_by_state(
     staged: DataFrame,
     all_items: str = ALL_ITEMS,
     offsets: Sequence[int] = (MONTH_OFFSET, YEAR_OFFSET),
+    zero_base_fails: bool = True,
 ) -> DataFrame:
     """Month-over-month and year-over-year change of each state's all-items index.
 
@@ -47,12 +48,12 @@ def inflation_by_state(
         value="index_value",
         offsets=(month, year),
     )
-    yoy = percent_change("index_value", f"prev_{year}")
+    yoy = percent_change("index_value", f"prev_{year}", zero_base_fails)
     return lagged.select(
         "state",
         "date",
         "index_value",
-        percent_change("index_value", f"prev_{month}").alias("mom_change"),
+        percent_change("index_value", f"prev_{month}", zero_base_fails).alias("mom_change"),
         yoy.alias("yoy_change"),
         yoy.alias("inflation_rate"),
     )

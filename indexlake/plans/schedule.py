@@ -40,23 +40,6 @@ class Schedule:
     retries: int = 2
     retry_delay: dt.timedelta = dt.timedelta(minutes=5)
 
-    def next_run(self, after: dt.datetime) -> dt.datetime:
-        """The first due time strictly after ``after``."""
-        due = after.replace(hour=self.hour, minute=self.minute, second=0, microsecond=0)
-        return due if due > after else due + dt.timedelta(days=1)
-
-    def due_runs(self, last_run: dt.datetime | None, now: dt.datetime) -> list[dt.datetime]:
-        """Runs to start at ``now``: the latest missed one only, without catch-up."""
-        if last_run is None:
-            first = self.next_run(now - dt.timedelta(days=1))
-            return [first] if first <= now else []
-        runs = []
-        due = self.next_run(last_run)
-        while due <= now:
-            runs.append(due)
-            due = self.next_run(due)
-        return runs if self.catchup else runs[-1:]
-
 
 DAILY = Schedule()
 

@@ -45,6 +45,9 @@ TABLE_PARTITIONS: dict[str, tuple[str, ...]] = {
     "staging.cpi_monthly": ("date",),
 }
 
+# A table counts as complete by the mark that Spark leaves after a write, whatever the cluster's own setting.
+COMMIT_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 LOAD_RESULT = StructType(
     [StructField("table_name", StringType(), True), StructField("records_loaded", LongType(), True)]
 )
@@ -92,6 +95,19 @@ def finished_at(spark: SparkSession, path: str) -> int | None:
     return fs.getFileStatus(mark).getModificationTime() if fs.exists(mark) else None
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Renew the mark of a committed write; Spark doesn't where only some partitions were written."""
+    fs, mark = _filesystem(spark, f"{path}/_SUCCESS")
+    fs.create(mark, True).close()
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it doesn't exist."""
+    fs, hpath = _filesystem(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return sorted(str(status.getPath().getName()) for status in found if status.isDirectory())
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Remove a folder the caller made itself in this run (never table data)."""
     fs, hpath = _filesystem(spark, path)
@@ -127,6 +143,19 @@ class Warehouse:
         layer, name = split_name(table)
         return f"{self.root.rstrip('/')}/_pending/{layer}/{name}"
 
+    def pending_partitions_path(self, table: str) -> str:
+        """Where replacements of single partitions are completed before they take their places."""
+        layer, name = split_name(table)
+        return f"{self.root.rstrip('/')}/_pending_partitions/{layer}/{name}"
+
+    def unplaced_partitions(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
+        """Complete replacements of partitions that a stopped run didn't get to put in place, if any."""
+        if not self.partition_columns(table):
+            return None
+        pending = self.pending_partitions_path(table)
+        ready, done = finished_at(spark, pending), finished_at(spark, self.current_path(spark, table))
+        return spark.read.schema(schema).parquet(pending) if ready and ready > (done or 0) else None
+
     def current_path(self, spark: SparkSession, table: str) -> str:
         """The folder that holds the table's latest complete rows.
 
@@ -146,9 +175,7 @@ class Warehouse:
         """Names of the layer's tables, from the folders under the root."""
         names = set()
         for folder in (self.layer_path(layer), f"{self.root.rstrip('/')}/_pending/{layer}"):
-            fs, path = _filesystem(spark, folder)
-            found = fs.listStatus(path) if fs.exists(path) else []
-            names |= {str(status.getPath().getName()) for status in found if status.isDirectory()}
+            names |= set(child_folders(spark, folder))
         return sorted(n for n in names if n[0] not in "._" and self.exists(spark, f"{layer}.{n}"))
 
     def exists(self, spark: SparkSession, table: str) -> bool:
@@ -160,6 +187,16 @@ class Warehouse:
         Raw inputs keep any extra source columns; their declared schema is
         used only when the table holds no files to infer it from.
         """
+        rows = self._read_folder(spark, table)
+        fresh = self.unplaced_partitions(spark, table, rows.schema)
+        if fresh is None:
+            return rows
+        columns = self.partition_columns(table)
+        replaced = fresh.select(*columns).distinct()
+        same = [rows[c].eqNullSafe(replaced[c]) for c in columns]
+        return rows.join(replaced, same, "left_anti").unionByName(fresh)
+
+    def _read_folder(self, spark: SparkSession, table: str) -> DataFrame:
         schema = declared_schema(table)
         reader, path = spark.read, self.current_path(spark, table)
         if schema is not None and table not in OPEN_SCHEMA_TABLES:
@@ -217,10 +254,14 @@ class Warehouse:
 
     @staticmethod
     def _save(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...], overwrite: str = "static") -> None:
-        writer = df.write.mode(mode)
+        writer = df.write.options(**COMMIT_MARK).mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
         writer.parquet(path)
+        if overwrite == "dynamic":
+            mark_finished(df.sparkSession, path)
+        if finished_at(df.sparkSession, path) is None:
+            raise RuntimeError(f"the write to {path} left no mark of its completion")
 
     def _finish_replace(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Copy a complete replacement, perhaps one that an earlier run left, to the table's folder."""
@@ -228,6 +269,14 @@ class Warehouse:
         if self.current_path(spark, table) == pending:
             rows = spark.read.schema(schema).parquet(pending)
             self._save(rows.hint("rebalance", *partition_by) if partition_by else rows, self.path(table), "overwrite", partition_by)
+        fresh = self.unplaced_partitions(spark, table, schema)
+        if fresh is not None:
+            self._save(fresh.hint("rebalance", *partition_by), self.path(table), "overwrite", partition_by, "dynamic")
+
+    def finish_replacements(self, spark: SparkSession, table: str) -> None:
+        """Put in place what a stopped run had complete. Call it before reading a table to change it."""
+        if self.exists(spark, table):
+            self._finish_replace(spark, table, self._read_folder(spark, table).schema)
 
     def write(self, df: DataFrame, table: str, mode: str = "replace") -> int:
         """Write ``df`` as ``table`` and return the number of rows written."""
@@ -247,8 +296,8 @@ class Warehouse:
         adaptive execution cuts each partition's rows into files of the
         advisory size instead of one file per partition per task.
 
-        ``replace`` completes the new rows in a folder beside the table and
-        copies them over it afterwards. Readers see the old rows until the new
+        ``replace`` and ``replace_partitions`` complete the new rows in a folder
+        beside the table and copy them over it afterwards. Readers see the old rows until the new
         ones are complete, and the new ones from then on, wherever it stops.
         """
         if mode not in SAVE_MODES:
@@ -267,10 +316,14 @@ class Warehouse:
             self._save(observed, self.pending_path(table), "overwrite", partition_by)
             self._finish_replace(spark, table, df.schema)
             remove_path(spark, self.pending_path(table))
+        elif mode == "replace_partitions":
+            self._finish_replace(spark, table, df.schema)
+            self._save(observed, self.pending_partitions_path(table), "overwrite", partition_by)
+            self._finish_replace(spark, table, df.schema)
+            remove_path(spark, self.pending_partitions_path(table))
         else:
             self._finish_replace(spark, table, df.schema)
-            overwrite = "dynamic" if mode == "replace_partitions" else "static"
-            self._save(observed, self.path(table), SAVE_MODES[mode], partition_by, overwrite)
+            self._save(observed, self.path(table), SAVE_MODES[mode], partition_by)
         values = dict(observation.get)
         values["rows"] = int(values.get("rows", 0))
         try:

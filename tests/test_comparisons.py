@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from indexlake.functions.scalar import exact_mean
 from indexlake.operators import comparisons
+from indexlake.plans import folder
 from indexlake.sources.backup import dated_backup
 from indexlake.sources.warehouse import Warehouse
 
@@ -110,3 +111,12 @@ def test_drilldown_sets_codes_beside_their_parents(spark):
         (4, "a", "0111", None, "011", 5.0, None, pytest.approx(20.0)),
         (4, "a", "0199", None, "019", None, None, None),
     ]
+
+
+def test_calendar_change_is_null_after_an_index_of_zero(spark, tmp_path):
+    """Through the folder's query, whose row changes start from the same readings."""
+    rows = [("a", dt.date(2020 + i // 12, i % 12 + 1, 1), "overall", float(i > 0) * 50) for i in range(14)]
+    spark.createDataFrame(rows, READING).write.parquet(f"{tmp_path}/cpi_data.parquet")
+    spark.createDataFrame([], "division string, desc_en string, desc_bm string, digits long").write.parquet(f"{tmp_path}/categories.parquet")
+    found = {r["date"]: r["calendar_yoy_change"] for r in folder.calendar_yoy_by_state(spark, str(tmp_path)).collect()}
+    assert len(found) == 14 and found[dt.date(2021, 1, 1)] is None and found[dt.date(2021, 2, 1)] == 0
