@@ -6,7 +6,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,18 +17,17 @@ from pyspark.sql import functions as F
 from indexlake.llm.calibration import Calibration, fit_calibration
 from indexlake.llm.tables import free_name, hash_bucket, labelled_texts, written
 
-# Labelled documents of each class that examples are taken from, at most.
-FIT_ROWS = 6_000
+# Labelled documents of each class that the terms' weights are learnt from, at most, and those that become examples.
+FIT_ROWS = 3_000
+EXAMPLES = 2_000
 # Every term counts. Those that mark toxic or clean examples more clearly than chance would do once in
 # e^8.5 times count by how clearly they do; the others all count this little.
 CHANCE_EVIDENCE = 8.5
 LEAST_EVIDENCE = 0.001
 NEIGHBOURS = 15
-# Terms that more than this share of the examples have are stored as dense rows, which are multiplied faster.
-DENSE_SHARE = 0.08
-BATCH_TEXTS = 64
-# More than single-precision sums can be off.
-ROUNDING = 1e-4
+BLOCK_EXAMPLES = 64
+# More than single-precision bounds can be off.
+ROUNDING = 1e-5
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -39,49 +37,25 @@ def terms(text: str | None) -> Counter:
     return Counter(LETTERS.findall(text.lower())) if isinstance(text, str) else Counter()
 
 
-def _stretches(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the chosen stretches, one after the other, and each stretch's length."""
-    first, size = starts[chosen], starts[chosen + 1] - starts[chosen]
-    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum()), size
-
-
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Labelled examples over all their terms, stored by example; each process orders them by term for itself."""
+    """Inverted index of labelled examples, in blocks that know each term's highest weight.
+
+    Postings are ordered by term, then by example, so a term's postings within
+    one block are neighbours. Examples with the same strongest term stand
+    together, which makes the blocks' bounds tight.
+    """
 
     vocabulary: dict[str, int]
     term_weights: np.ndarray
     labels: np.ndarray
     keys: np.ndarray
-    # Where each example's terms start, the terms and their weights.
-    own_starts: np.ndarray
-    own_terms: np.ndarray
-    own_weights: np.ndarray
+    starts: np.ndarray  # of (term, block), in the postings
+    examples: np.ndarray
+    weights: np.ndarray
+    block_max: np.ndarray  # terms x blocks; terms that no example has are beyond it
     calibration: Calibration | None = None
 
-    @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's row in the table of common terms, or -1, and that table of terms x examples."""
-        seen = np.bincount(self.own_terms, minlength=len(self.term_weights))
-        often = np.flatnonzero(seen > DENSE_SHARE * len(self.keys))
-        rows = np.full(len(seen), -1)
-        rows[often] = np.arange(len(often))
-        table = np.zeros((len(often), len(self.keys)), np.float32)
-        places = np.flatnonzero(rows[self.own_terms] >= 0)
-        table[rows[self.own_terms[places]], self._owners()[places]] = self.own_weights[places]
-        return rows, table
-
-    @cached_property
-    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each other term's postings start, and the postings' examples and weights."""
-        places = np.flatnonzero(self.common[0][self.own_terms] < 0)
-        order = places[np.argsort(self.own_terms[places], kind="stable")]
-        starts = np.append(0, np.cumsum(np.bincount(self.own_terms[places], minlength=len(self.term_weights))))
-        return starts, self._owners()[order], self.own_weights[order]
-
-    def _owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.keys)), np.diff(self.own_starts))
-
     def vector(self, found: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Known ones among the counted terms and their weights, of length 1 in all."""
         ids = np.array([self.vocabulary.get(term, -1) for term in found], int)
@@ -90,46 +64,46 @@ class ExampleIndex:
         weights = (1 + np.log(counts)) * self.term_weights[ids]
         return ids, weights / (np.linalg.norm(weights) or 1)
 
-    def nearest(
-        self, texts: Sequence[Mapping[str, int]], leave_out: Sequence[int] | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text the exact ``NEIGHBOURS`` nearest examples with a positive cosine, nearest first.
-
-        Cosines with all examples are summed in single precision; those that may
-        be among the nearest are then summed again in double precision.
+    def _add(self, cosines: np.ndarray, ids: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
+        """Add the products of the text's terms with the examples of these blocks."""
+        cells = (ids[:, None] * self.block_max.shape[1] + blocks).ravel()
+        first = self.starts[cells]
+        size = self.starts[cells + 1] - first
+        held = np.flatnonzero(size)
+        first, size = first[held], size[held]
+        places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        products = self.weights[places] * np.repeat(weights[held // max(1, len(blocks))], size)
+        cosines += np.bincount(self.examples[places], products, len(cosines))
+
+    def nearest(self, found: Mapping[str, int], leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The exact ``NEIGHBOURS`` nearest examples with a positive cosine, nearest first.
+
+        The block with the highest bound is scored first; then only blocks whose
+        bound reaches the cosine of the last neighbour found so far.
         """
-        rows, table = self.common
-        starts, examples, posted = self.postings
-        wanted = np.zeros(len(self.term_weights))
-        for at in range(0, len(texts), BATCH_TEXTS):
-            vectors = [self.vector(found) for found in texts[at : at + BATCH_TEXTS]]
-            common = np.zeros((len(vectors), len(table)), np.float32)
-            for row, (ids, weights) in zip(common, vectors):
-                is_common = rows[ids] >= 0
-                row[rows[ids[is_common]]] = weights[is_common]
-            for i, (rough, (ids, weights)) in enumerate(zip(common @ table, vectors), at):
-                spans = [slice(*span) for span in zip(starts[ids].tolist(), starts[ids + 1].tolist())]
-                if spans:
-                    products = np.concatenate([posted[span] for span in spans])
-                    products *= np.repeat(weights.astype(np.float32), starts[ids + 1] - starts[ids])
-                    rough += np.bincount(np.concatenate([examples[span] for span in spans]), products, len(rough))
-                if leave_out is not None:
-                    rough[self.keys == leave_out[i]] = 0
-                reached = np.partition(rough, -NEIGHBOURS)[-NEIGHBOURS] if len(rough) > NEIGHBOURS else 0
-                best = np.flatnonzero((rough > 0) & (rough >= reached - ROUNDING))
-                wanted[ids] = weights
-                places, size = _stretches(self.own_starts, best)
-                products = self.own_weights[places] * wanted[self.own_terms[places]]
-                cosines = np.bincount(np.repeat(np.arange(len(best)), size), products, len(best))
-                wanted[ids] = 0
-                order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-                yield best[order], cosines[order]
+        ids, weights = self.vector(found)
+        ids, weights = ids[ids < len(self.block_max)], weights[ids < len(self.block_max)]
+        cosines = np.zeros(len(self.labels))
+        if len(ids):
+            bounds = weights @ self.block_max[ids]
+            order = np.argsort(-bounds, kind="stable")
+            self._add(cosines, ids, weights, order[:1])
+            # One more than asked for, as one may be left out.
+            reached = np.partition(cosines, -NEIGHBOURS - 1)[-NEIGHBOURS - 1] if len(cosines) > NEIGHBOURS else 0
+            rest = order[1:]
+            self._add(cosines, ids, weights, rest[bounds[rest] >= max(reached - ROUNDING, 1e-12)])
+        if leave_out is not None:
+            cosines[self.keys == leave_out] = 0
+        reached = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+        best = np.flatnonzero((cosines > 0) & (cosines >= reached))
+        best = best[np.lexsort((self.keys[best], -cosines[best]))][:NEIGHBOURS]
+        return best, cosines[best]
 
     def votes(
         self, texts: Sequence[Mapping[str, int]], leave_out: Sequence[int] | None = None
     ) -> tuple[np.ndarray, list[list[int]]]:
         """Each text's share of toxic neighbours, nearer ones weighing more, or -1 without any; and their keys."""
-        found = list(self.nearest(texts, leave_out))
+        found = [self.nearest(text, key) for text, key in zip(texts, leave_out or [None] * len(texts))]
         shares = [float(c @ self.labels[best] / c.sum()) if len(best) else -1.0 for best, c in found]
         return np.array(shares, float), [self.keys[best].tolist() for best, _ in found]
 
@@ -145,39 +119,63 @@ def term_evidence(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarr
     return np.maximum(sum(n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-12)) for n, expected in parts), 0)
 
 
-def build_index(examples: pa.Table) -> ExampleIndex:
-    """Index of ``key, label, terms, counts`` rows; terms weigh by rarity and by evidence for either class."""
-    examples = examples.sort_by("key").combine_chunks()
-    keys, labels = (examples[name].to_numpy() for name in ("key", "label"))
-    lengths = pc.list_value_length(examples["terms"]).to_numpy().astype(np.int64)
-    names = pc.list_flatten(examples["terms"]).combine_chunks()
+def build_index(sample: pa.Table) -> ExampleIndex:
+    """Index of ``key, label, terms, counts`` rows; terms weigh by rarity and by evidence for either class.
+
+    All rows count for the terms' weights, the first ``EXAMPLES`` of each class
+    in order of a hash of their keys are indexed.
+    """
+    sample = sample.sort_by("key").combine_chunks()
+    keys, labels = (sample[name].to_numpy() for name in ("key", "label"))
+    lengths = pc.list_value_length(sample["terms"]).to_numpy().astype(np.int64)
+    names = pc.list_flatten(sample["terms"]).combine_chunks()
     vocabulary = names.unique().sort()
-    term = pc.index_in(names, vocabulary).to_numpy().astype(np.int32)
-    counts = pc.list_flatten(examples["counts"]).to_numpy()
-    example = np.repeat(np.arange(len(keys), dtype=np.int32), lengths)
+    term = pc.index_in(names, vocabulary).to_numpy().astype(np.int64)
+    counts = pc.list_flatten(sample["counts"]).to_numpy()
+    owner = np.repeat(np.arange(len(keys)), lengths)
 
     seen = np.bincount(term, minlength=len(vocabulary))
-    toxic = np.bincount(term, labels[example], len(vocabulary))
+    toxic = np.bincount(term, labels[owner], len(vocabulary))
     evidence = term_evidence(toxic, seen - toxic, labels.mean() if len(labels) else 0.5)
     term_weights = (np.log((len(keys) + 1) / (seen + 1)) + 1) * np.where(
         evidence >= CHANCE_EVIDENCE, evidence, LEAST_EVIDENCE
     )
     weights = (1 + np.log(counts)) * term_weights[term]
-    norms = np.sqrt(np.bincount(example, weights**2, len(keys)))
-    weights = (weights / norms[example]).astype(np.float32)
+    weights /= np.sqrt(np.bincount(owner, weights**2, len(keys)))[owner]
+
+    shuffled = pd.util.hash_array(keys)
+    chosen = np.concatenate([np.flatnonzero(labels == v)[np.argsort(shuffled[labels == v])][:EXAMPLES] for v in (0, 1)])
+    strongest = np.full(len(keys), -1)
+    rising = np.argsort(weights, kind="stable")
+    strongest[owner[rising]] = term[rising]
+    chosen = chosen[np.lexsort((keys[chosen], strongest[chosen]))]
+    place = np.full(len(keys), -1)
+    place[chosen] = np.arange(len(chosen))
+
+    # Terms that only other rows have come last. They aren't in the index, but count for the texts' lengths.
+    own = place[owner] >= 0
+    indexed = np.bincount(term[own], minlength=len(vocabulary)) > 0
+    by_use = np.argsort(~indexed, kind="stable")
+    example, term, weights = place[owner[own]], np.argsort(by_use)[term[own]], weights[own].astype(np.float32)
+    blocks = max(1, -(-len(chosen) // BLOCK_EXAMPLES))
+    cells = term * blocks + example // BLOCK_EXAMPLES
+    order = np.lexsort((example, cells))
+    block_max = np.zeros(int(indexed.sum()) * blocks, np.float32)
+    np.maximum.at(block_max, cells, weights)
     return ExampleIndex(
-        vocabulary={name: i for i, name in enumerate(vocabulary.to_pylist())},
-        term_weights=term_weights,
-        labels=labels.astype(float),
-        keys=keys,
-        own_starts=np.append(0, np.cumsum(lengths)),
-        own_terms=term,
-        own_weights=weights,
+        vocabulary={name: i for i, name in enumerate(vocabulary.take(pa.array(by_use)).to_pylist())},
+        term_weights=term_weights[by_use],
+        labels=labels[chosen].astype(float),
+        keys=keys[chosen],
+        starts=np.append(0, np.cumsum(np.bincount(cells, minlength=len(block_max)))).astype(np.int32),
+        examples=example[order].astype(np.int32),
+        weights=weights[order],
+        block_max=block_max.reshape(-1, blocks),
     )
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ExampleIndex:
-    """Index of at most ``FIT_ROWS`` labelled documents of each class, over all their terms.
+    """Index of labelled documents over all their terms, learnt from at most ``FIT_ROWS`` of each class.
 
     Each example's vote, taken without itself, calibrates the score at the
     classes' own rates in ``labels``.

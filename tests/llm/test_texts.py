@@ -161,17 +161,23 @@ def test_classifiers_on_held_out_labels(labelled):
     assert np.mean([r["toxicity"]["predicted"] == int(r["doc_id"] % 4 == 0) for r in scored]) > 0.95
 
 
-def test_search_finds_the_exact_neighbours(labelled):
+def test_search_finds_the_exact_neighbours(labelled, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES", 130)
     docs, labels = labelled
     index = toxicity.fit_examples(docs, labels)
-    assert 0 < len(index.common[1]) < len(index.term_weights)
+    assert len(index.labels) == 260 and index.block_max.shape[1] == 5
     dense = np.zeros((len(index.labels), len(index.term_weights)))
-    dense[np.repeat(np.arange(len(dense)), np.diff(index.own_starts)), index.own_terms] = index.own_weights
-    texts = [toxicity.terms(row["text"]) for row in docs.limit(100).collect()]
-    for found, (_, nearest) in zip(texts, index.nearest(texts), strict=True):
+    term = np.repeat(np.arange(index.block_max.size), np.diff(index.starts)) // index.block_max.shape[1]
+    dense[index.examples, term] = index.weights
+    for row in docs.limit(100).collect():
+        found = toxicity.terms(row["text"])
         ids, weights = index.vector(found)
-        cosines = np.sort(dense[:, ids] @ weights)[::-1][: toxicity.NEIGHBOURS]
-        assert nearest == pytest.approx(cosines[cosines > 0])
+        cosines = dense[:, ids] @ weights
+        assert np.linalg.norm(weights) == pytest.approx(1)
+        expected = np.sort(cosines)[::-1][: toxicity.NEIGHBOURS]
+        assert index.nearest(found)[1] == pytest.approx(expected[expected > 0], abs=1e-6)
+        others = np.sort(cosines[index.keys != row["doc_id"]])[::-1][: toxicity.NEIGHBOURS]
+        assert index.nearest(found, row["doc_id"])[1] == pytest.approx(others[others > 0], abs=1e-6)
 
 
 def test_toxic_texts_of_a_rare_language_are_found(spark):
