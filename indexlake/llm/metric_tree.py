@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,14 +13,16 @@ from pyspark.sql import functions as F
 
 from indexlake.llm.tables import written
 
-# Vectors in one tree, in one of its pages, and pages below one upper node.
-TREE_VECTORS = 16_384
+# Vectors in one tree, about, in one of its pages, and pages below one upper node.
+TREE_VECTORS = 8_192
 PAGE_VECTORS = 128
 FAN_OUT = 16
 # Queries that are searched together in one tree.
-QUERY_BLOCK = 1_024
-# Distances are rounded; bounds are widened by this share.
-SLACK = 1e-9
+QUERY_BLOCK = 2_048
+# Each wave searches this many times the trees of all waves before it.
+WAVE_GROWTH = 64
+# Distances are rounded; bounds are widened by this share of the longest vector.
+SLACK = 1e-6
 
 
 def scaled_vector(vector: Column, scale: int = 64) -> Column:
@@ -85,109 +86,142 @@ class MetricTree:
         children = [self._node(points, group, at, centre) for group, at in zip(groups, picked) if len(group)]
         return Node(centre, float(away.max()), to_parent, children, None)
 
-    def search(self, key: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and scores of the ``k`` highest inner products; ties go to smaller keys."""
-        length = float(query @ query)
-        point = np.append(query, 0.0)
-        away = lambda node: float(np.linalg.norm(point - node.centre))
-        keys, scores = np.zeros(0, np.int64), np.zeros(0)
-        reach = np.inf
-        distance = away(self.root)
-        queue = [(0.0, 0, distance, self.root)]
-        pushed = 0
+    def _away(self, queries: np.ndarray, squares: np.ndarray, node: Node) -> np.ndarray:
+        return np.sqrt(np.maximum(0, squares + node.centre @ node.centre - 2 * queries @ node.centre[:-1]))
+
+    def search(self, keys: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Query number, key and score of each query's ``k`` highest inner products of at least ``least``.
+
+        The node that may hold the nearest entry to any query is opened first,
+        for all queries that it can still matter to. Ties go to smaller keys.
+        """
+        squares, least = (queries**2).sum(1), least.copy()
+        slack = SLACK * (1 + self.norm + squares.max()) ** 0.5
+        far = np.sqrt(np.maximum(0, squares + self.norm - 2 * least)) + slack
+        found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, int), np.zeros(0, self.keys.dtype), np.zeros(0))]
+
+        def keep_best() -> None:
+            number, key, score = map(np.concatenate, zip(*found))
+            order = np.lexsort((key, -score, number))
+            rank = np.arange(len(order)) - np.searchsorted(number[order], number[order])
+            last = order[rank == k - 1]
+            least[number[last]] = score[last]
+            far[number[last]] = np.sqrt(np.maximum(0, squares[number[last]] + self.norm - 2 * score[last])) + slack
+            order = order[rank < k]
+            found[:] = [(number[order], key[order], score[order])]
+
+        pushed = held = 0
+        queue = [(0.0, 0, self.root, np.arange(len(queries)), self._away(queries, squares, self.root))]
         while queue:
-            bound, _, distance, node = heapq.heappop(queue)
-            if bound > reach:
-                break
-            if node.children:
-                for child in node.children:
-                    if abs(distance - child.to_parent) - child.radius > reach:
-                        continue
-                    own = away(child)
-                    if own - child.radius <= reach:
-                        pushed += 1
-                        heapq.heappush(queue, (max(0.0, own - child.radius), pushed, own, child))
+            _, _, node, rows, away = heapq.heappop(queue)
+            near = away - node.radius <= far[rows]
+            rows, away = rows[near], away[near]
+            if not len(rows):
                 continue
-            start, stop = node.entries.start, node.entries.stop
-            if reach < np.inf:
-                # Entries lie by their distance to the routing object.
-                span = self.to_page[start:stop]
-                start, stop = start + span.searchsorted(distance - reach), start + span.searchsorted(distance + reach, "right")
-            found = self.vectors[start:stop] @ query
-            if len(scores) == k:
-                better = found >= scores[-1]
-                found, names = found[better], self.keys[start:stop][better]
-            else:
-                names = self.keys[start:stop]
-            keep = names != key
-            if not keep.any():
+            for child in node.children or []:
+                own = rows[np.abs(away - child.to_parent) - child.radius <= far[rows]]
+                distance = self._away(queries[own], squares[own], child)
+                near = distance - child.radius <= far[own]
+                if near.any():
+                    pushed += 1
+                    heapq.heappush(queue, (float((distance - child.radius)[near].min()), pushed, child, own[near], distance[near]))
+            if node.children:
                 continue
-            keys, scores = np.concatenate([keys, names[keep]]), np.concatenate([scores, found[keep]])
-            best = np.lexsort((keys, -scores))[:k]
-            keys, scores = keys[best], scores[best]
-            if len(scores) == k:
-                reach = np.sqrt(max(0.0, length + self.norm - 2 * scores[-1])) * (1 + SLACK) + SLACK
-        return keys, scores
+            # Entries lie by their distance to the routing object.
+            span = self.to_page[node.entries]
+            start = node.entries.start + span.searchsorted((away - far[rows]).min())
+            stop = node.entries.start + span.searchsorted((away + far[rows]).max(), "right")
+            scores = queries[rows] @ self.vectors[start:stop].T
+            row, entry = np.nonzero((scores >= least[rows, None]) & (self.keys[start:stop] != keys[rows, None]))
+            found.append((rows[row], self.keys[start:stop][entry], scores[row, entry]))
+            held += len(row)
+            if held > 4 * k * len(queries):
+                keep_best()
+                held = 0
+        keep_best()
+        return found[0]
 
 
-def _packed(rows: DataFrame, size: int, build) -> DataFrame:
-    """Gather evenly dealt rows into ``number, data`` blocks of at most ``size``, each made by ``build``."""
+FOUND_SCHEMA = "query_id long, vec_id long, score long"
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch)
-            while sum(map(len, held)) >= size:
-                rows = pd.concat(held)
-                yield block(rows.iloc[:size])
-                held = [rows.iloc[size:]]
-        if sum(map(len, held)):
-            yield block(pd.concat(held))
 
-    def block(part: pd.DataFrame) -> pd.DataFrame:
-        made = build(part["key"].to_numpy(np.int64), np.stack(part["vector"]).astype(float))
-        return pd.DataFrame({"data": [pickle.dumps(made, protocol=5)]})
+def _search_trees(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Search queries in the trees that they name. Both inputs have ``length, tree, slice, key, vector``, queries also ``least``.
 
-    return rows.mapInPandas(pack, "data binary")
+    Vectors come before queries, so a task holds one tree and one block of queries.
+    """
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, parts, tree, asked = None, [], None, []
+
+        def answer() -> pd.DataFrame:
+            rows = pd.concat(asked)
+            keys, least = rows["key"].to_numpy(np.int64), rows["least"].fillna(-np.inf).to_numpy(float)
+            number, key, score = tree.search(keys, np.stack(rows["vector"]).astype(float), least, k)
+            asked.clear()
+            return pd.DataFrame({"query_id": keys[number], "vec_id": key, "score": score.astype(np.int64)})
+
+        for batch in batches:
+            for own, rows in batch.groupby(["length", "tree", "slice", "asks"], sort=True):
+                if own[:3] != place:
+                    if asked:
+                        yield answer()
+                    place, parts, tree = own[:3], [], None
+                if not own[3]:
+                    parts.append((rows["key"].to_numpy(np.int64), np.stack(rows["vector"]).astype(float)))
+                elif parts or tree:
+                    tree = tree or MetricTree(*map(np.concatenate, zip(*parts)))
+                    parts = []
+                    asked.append(rows)
+                    if sum(map(len, asked)) >= QUERY_BLOCK:
+                        yield answer()
+        if asked:
+            yield answer()
+
+    both = vectors.withColumns({"asks": F.lit(False), "least": F.lit(None).cast("long")})
+    both = both.unionByName(queries.withColumn("asks", F.lit(True)))
+    place = ["length", "tree", "slice"]
+    return both.repartition(*place).sortWithinPartitions(*place, "asks").mapInPandas(search, FOUND_SCHEMA)
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of every query.
 
-    Both inputs have ``key`` and ``vector`` (whole numbers). Every tree holds a
-    bounded part of the vectors and meets the queries in blocks; each query's
-    best of all trees are then merged. A vector is no candidate for its own key.
-    Rows with a NULL key or vector take no part, nor do those whose length
-    differs from the most common one. Repeated rows are candidates each, and an
-    empty table gives no rows.
+    Both inputs have ``key`` and ``vector`` (whole numbers). The vectors are
+    dealt to trees. A first tree gives every query a score to beat, and later
+    waves of trees return only what reaches the best scores so far. A vector is
+    no candidate for its own key, nor for queries of another length. Of equal
+    vectors only the smallest keys can be among the best; the others are set
+    aside first. Rows with a NULL key or vector take no part. Of several queries
+    with one key the one with the greatest vector is asked. Repeated rows are
+    candidates each, and an empty table gives no rows.
     """
     usable = lambda df: df.where("key IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0").select("key", "vector")
-    vectors, queries = usable(vectors), usable(queries)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length = lengths["length"] if lengths else 0
-    vectors, queries = (df.where(F.size("vector") == length) for df in (vectors, queries))
-    parts = -(-(lengths["count"] if lengths else 0) // TREE_VECTORS) or 1
-    trees = written(_packed(vectors.repartition(parts, "key"), TREE_VECTORS, MetricTree), "metric-trees")
-    asked = written(_packed(queries, QUERY_BLOCK, lambda *rows: rows), "query-blocks")
+    same = Window.partitionBy("vector").orderBy("key")
+    vectors = usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+    vectors = vectors.select("key", "vector", F.size("vector").alias("length"))
+    queries = usable(queries).groupBy("key").agg(F.max("vector").alias("vector")).withColumn("length", F.size("vector"))
+    vectors, queries = written(vectors, "vectors"), written(queries, "queries")
+    trees = -(-vectors.count() // TREE_VECTORS) or 1
+    slices = -(-queries.count() // QUERY_BLOCK) or 1
+    vectors = vectors.withColumn("tree", F.pmod(F.xxhash64("vector", "key"), F.lit(trees)))
+    queries = queries.withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(slices)))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for tree, block in zip(batch["tree"], batch["data"]):
-                index = pickle.loads(tree)
-                found = [(key, *index.search(key, query, k)) for key, query in zip(*pickle.loads(block))]
-                yield pd.DataFrame(
-                    {
-                        "query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
-                        "vec_id": np.concatenate([f[1] for f in found]),
-                        "score": np.concatenate([f[2] for f in found]).astype(np.int64),
-                    }
-                )
-
-    # A stated set of queries against all trees, block by block.
-    pairs = trees.withColumnRenamed("data", "tree").crossJoin(asked)
-    found = pairs.repartition(F.xxhash64("tree", "data")).mapInPandas(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked, start, end = None, 0, 1
+    while start < trees:
+        wave = vectors.where(F.col("tree").between(start, end - 1))
+        wave = wave.withColumn("slice", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")))
+        asked = queries.withColumn("tree", F.explode(F.expr(f"sequence({start}L, {min(end, trees) - 1}L)")))
+        if ranked is None:
+            asked = asked.withColumn("least", F.lit(None).cast("long"))
+        else:
+            last = ranked.where(F.col("rank") == k).select(F.col("query_id").alias("key"), F.col("score").alias("least"))
+            asked = asked.join(last, "key", "left")
+        found = _search_trees(wave, asked, k)
+        found = found if ranked is None else found.unionByName(ranked.drop("rank"))
+        ranked = written(found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "nearest")
+        start, end = end, end * WAVE_GROWTH
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

@@ -104,7 +104,9 @@ def test_mix_takes_odd_rows(odd_docs, no_docs):
 
 
 def test_top_products_match_all_products(spark, monkeypatch):
-    monkeypatch.setattr(metric_tree, "TREE_VECTORS", 300)
+    monkeypatch.setattr(metric_tree, "TREE_VECTORS", 60)
+    monkeypatch.setattr(metric_tree, "QUERY_BLOCK", 11)
+    monkeypatch.setattr(metric_tree, "WAVE_GROWTH", 3)
     monkeypatch.setattr(metric_tree, "PAGE_VECTORS", 16)
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.normal(0, 1, (500, 8)), np.tile(rng.normal(0, 1, 8), (300, 1)), np.zeros((20, 8))])
@@ -119,6 +121,10 @@ def test_top_products_match_all_products(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(len(scores)), -scores)) if i != key][:7]
         own = found[found["query_id"] == key].sort_values("rank")
         assert own["vec_id"].tolist() == best and own["score"].tolist() == scores[best].tolist()
+    # Vectors of another length, here the only two, are compared among themselves.
+    mixed = table.unionByName(spark.createDataFrame([(2000, [3, 4]), (2001, [1, 1])], "key long, vector array<long>"))
+    found = metric_tree.top_inner_products(mixed, mixed.where("key = 2000"), 7)
+    assert [tuple(row) for row in found.collect()] == [(2000, 1, 2001, 7)]
     assert metric_tree.top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
