@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -20,12 +22,12 @@ from tokenizers import Tokenizer
 from indexlake.llm.tables import written
 from indexlake.llm.tokens import tokenizer_path
 
-# No token of either tokenizer crosses a single space between two other characters, except by beginning with it.
+# No token of either tokenizer reaches over a single space between two other characters; it may begin with it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_MARK = "▁"
 # Words whose tokens one worker remembers; beyond that it starts afresh.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 300_000
 # A run ends once it holds this many links or documents. Runs are divided by B id into parts.
 RUN_LINKS, RUN_DOCS = 1 << 21, 1 << 16
 PARTS = 16
@@ -35,6 +37,9 @@ FAN_IN = 64
 ID_BITS, PLACE_BITS = 20, 16
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
+# Packed counts of a word, and those of one whose tokens don't give its bytes back.
+COUNTS = struct.Struct("<5q")
+BROKEN = COUNTS.pack(0, 0, 0, 0, 1)
 SPILL_SCHEMA = (
     "run long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "part int, pairs binary, records binary"
@@ -50,7 +55,9 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class WordAligner:
-    """Aligns texts word by word, remembering each word with the space before it.
+    """Aligns texts word by word, remembering each word with the space or line feed before it.
+
+    A word is written without its space; one that begins with white space of its own has it in front.
 
     For a word it keeps packed counts (A tokens, B tokens, groups, links, and
     whether the tokens fail to give the bytes back), its linked pairs and its groups.
@@ -61,8 +68,8 @@ class WordAligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=path_b)
         alphabet = byte_level_alphabet()
-        vocabulary = sorted(self.a.get_vocab(with_added_tokens=False).items(), key=lambda entry: entry[1])
-        self.bytes_a = {i: bytes(map(alphabet.__getitem__, entry)) for entry, i in vocabulary}
+        entries = self.a.get_vocab(with_added_tokens=False).items()
+        self.bytes_a = {i: bytes(map(alphabet.__getitem__, entry)) for entry, i in entries}
         self.bytes_b = [self._piece(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.known: dict[str, tuple[bytes, bytes, bytes] | None] = {}
 
@@ -72,36 +79,48 @@ class WordAligner:
         return bytes([int(raw[1], 16)]) if raw else piece.replace(SPACE_MARK, " ").encode()
 
     def _align(self, text: str, ids_a: list[int], ids_b: list[int]) -> tuple[bytes, bytes, bytes]:
-        raw = f" {text}".encode()
-        own_a, own_b = [self.bytes_a.get(i, b"") for i in ids_a], [self.bytes_b[i] for i in ids_b]
+        raw = text.encode()
+        own_a, own_b = list(map(self.bytes_a.__getitem__, ids_a)), list(map(self.bytes_b.__getitem__, ids_b))
         if b"".join(own_a) != raw or b"".join(own_b) != raw:
-            return np.array([0, 0, 0, 0, 1], "<i8").tobytes(), b"", b""
-        ends_a, ends_b = (np.cumsum([len(t) for t in own]) for own in (own_a, own_b))
-        # Between two neighbouring ends, of either side, lies the overlap of exactly one A and one B token.
-        ends = np.union1d(ends_a, ends_b)
-        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        links = np.array(ids_b, "<i8")[at_b] << ID_BITS | np.array(ids_a, "<i8")[at_a]
-        common = np.intersect1d(ends_a, ends_b)
-        stops_a, stops_b = np.searchsorted(ends_a, common) + 1, np.searchsorted(ends_b, common) + 1
-        groups, from_a, from_b = [], 0, 0
-        for to_a, to_b in zip(stops_a.tolist(), stops_b.tolist()):
-            groups.append(f"{','.join(map(str, ids_a[from_a:to_a]))}|{','.join(map(str, ids_b[from_b:to_b]))}")
-            from_a, from_b = to_a, to_b
-        counts = np.array([len(ids_a), len(ids_b), len(groups), len(links), 0], "<i8")
-        return counts.tobytes(), links.tobytes(), ";".join(groups).encode()
+            return BROKEN, b"", b""
+        # ``lead`` is how far the A tokens read so far are ahead of the B tokens.
+        links, groups = [], []
+        at_a = at_b = from_a = from_b = 0
+        lead = len(own_a[0]) - len(own_b[0])
+        while True:
+            links.append(ids_b[at_b] << ID_BITS | ids_a[at_a])
+            step_a, step_b = lead <= 0, lead >= 0
+            at_a, at_b = at_a + step_a, at_b + step_b
+            if step_a and step_b:
+                if at_a - from_a == at_b - from_b == 1:
+                    groups.append(f"{ids_a[from_a]}|{ids_b[from_b]}")
+                else:
+                    groups.append(f"{','.join(map(str, ids_a[from_a:at_a]))}|{','.join(map(str, ids_b[from_b:at_b]))}")
+                from_a, from_b = at_a, at_b
+                if at_a == len(ids_a):
+                    return COUNTS.pack(at_a, at_b, len(groups), len(links), 0), array("q", links).tobytes(), ";".join(groups).encode()
+            if step_a:
+                lead += len(own_a[at_a])
+            if step_b:
+                lead -= len(own_b[at_b])
 
     def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), 1024):
             part = words[at : at + 1024]
-            found_a = self.a.encode_batch([f" {w}" for w in part], add_special_tokens=False)
-            for word, a, b in zip(part, found_a, self.b.encode(part, num_threads=1)):
-                self.known[word] = self._align(word, a.ids, b)
+            whole = [word if word[0] in " \n" else f" {word}" for word in part]
+            found_a = self.a.encode_batch_fast(whole, add_special_tokens=False)
+            # B puts a space in front by itself; before a line feed it is a token of its own, and one too many.
+            found_b = self.b.encode([text.removeprefix(" ") for text in whole], num_threads=1)
+            for word, text, a, b in zip(part, whole, found_a, found_b):
+                self.known[word] = self._align(text, a.ids, b[1:] if text[0] == "\n" else b)
 
     def words(self, text: str) -> list[str]:
-        """The text cut at single spaces between other characters."""
-        words = text.split(" ")
-        clean = all(words) and not any(w[0].isspace() or w[-1].isspace() for w in {*words})
-        return words if clean else CUT.split(text)
+        """The text cut at single spaces and before single line feeds, where these stand between other characters."""
+        words = text.replace("\n", " \n").split(" ")
+        if all(words) and not any(w[-1].isspace() or w[w[0] == "\n"].isspace() for w in {*words}):
+            return words
+        first, *others = CUT.split(text)
+        return [f" {first}" if first[0].isspace() else first, *others]
 
     def align(self, texts: list[str]) -> Iterator[tuple[list[int], bytes, str]]:
         """For each text its ``MEASURES``, linked pairs and the digest of its groups."""

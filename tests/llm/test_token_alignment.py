@@ -50,7 +50,7 @@ def test_alignment_equals_comparing_all_tokens(spark, odd_docs, monkeypatch, run
     monkeypatch.setattr(token_alignment, "RUN_LINKS", run_links)
     monkeypatch.setattr(token_alignment, "FAN_IN", 3)
     # Made up for the test: white space, special tokens' names, bytes without a piece, and the mark for a space.
-    texts = ["a  b", " a b ", "x\n \ny", "the   end ", "\t", "<|endoftext|> <s></s>", "It's 𝒳 ½ ﬁ\x00z", "a▁b c", "  x  ", "<0x0A>", "naïve café"]
+    texts = ["a  b", " a b ", "x\n \ny", "One.\nTwo 'ré\n's\tfour\r\nfive", "\na b\n", "\n", " \nc", "a\n\nb c", "the   end ", "\t", "<|endoftext|> <s></s>", "It's 𝒳 ½ ﬁ\x00z", "a▁b c", "  x  ", "<0x0A>", "naïve café"]
     docs = odd_docs.where("doc_id IS NULL OR doc_id != 25").unionByName(
         spark.createDataFrame([doc_row(100 + i, t) for i, t in enumerate(texts + [sentence(i % 5, 30) for i in range(30)])], DOCS_SCHEMA)
     )
