@@ -68,7 +68,7 @@ def _placed(docs: DataFrame, group: DataFrame) -> DataFrame:
     buckets = max(1, -(-docs.count() // BUCKET_DOCS))
     docs = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
     before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("number", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("number", "bucket").orderBy("doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.join(group, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     totals = docs.groupBy("number", "bucket").agg(F.sum("size").alias("total"))
     totals = totals.select("number", "bucket", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
@@ -80,11 +80,14 @@ def drawn_blocks(spark: SparkSession, blocks: np.ndarray, wanted: np.ndarray, se
     """``number, block, shard``: the blocks of every source that fill the output shards.
 
     A shard gets the whole part of each source's share, and the blocks still
-    missing are drawn from a multinomial distribution over the fractions. The
+    missing are drawn from a multinomial distribution over the fractions. What
+    chance gives a source beyond its ``wanted`` blocks is left out, and what it
+    withholds comes in a last shard, so small sources meet their targets too. The
     n-th block that a source gives is looked up in a permutation of its blocks;
     when all are used, they come again in the same order.
     """
-    total = int(round(wanted.sum()))
+    limits = np.rint(wanted).astype(int)
+    total = int(limits.sum())
     share = wanted / max(1e-9, wanted.sum())
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,9 +101,15 @@ def drawn_blocks(spark: SparkSession, blocks: np.ndarray, wanted: np.ndarray, se
                 yield pd.DataFrame({"shard": shard, "number": np.arange(len(share)), "n": counts.astype(int)})
 
     shards = spark.range(-(-total // SHARD_BLOCKS)).mapInPandas(draw, "shard long, number int, n long").where("n > 0")
+    limit = spark.createDataFrame(list(enumerate(limits.tolist())), "number int, wanted long")
+    shards = written(shards, "shards")
+    missing = limit.join(shards.groupBy("number").agg(F.sum("n").alias("drawn")), "number", "left")
+    missing = missing.select(F.lit(-(-total // SHARD_BLOCKS)).cast("long").alias("shard"), "number", (F.col("wanted") - F.coalesce("drawn", F.lit(0))).alias("n"))
+    shards = shards.unionByName(missing.where("n > 0"))
     before = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
     slots = shards.select("shard", "number", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
+    slots = slots.join(limit, "number").where("slot < wanted")
 
     @F.pandas_udf("long")
     def block(number: pd.Series, slot: pd.Series) -> pd.Series:
@@ -114,18 +123,20 @@ def drawn_blocks(spark: SparkSession, blocks: np.ndarray, wanted: np.ndarray, se
 def draw_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """How the mix takes the words of every document.
 
-    Returns ``doc_id, source, size, source_size, target, taken, parts``, one row
-    per input row. ``parts`` lists the stretches of words (``first``, ``last``,
+    Returns ``doc_id, source, size, digest, source_size, target, taken, parts``, one
+    row per input row; ``digest`` tells the texts of one id apart. ``parts`` lists the stretches of words (``first``, ``last``,
     ``times``) that the mix takes, in document order. Texts without words, empty
     and NULL ones among them, give nothing. A NULL source is a source of its own.
     The driver holds one row per source.
     """
     spark = docs.sparkSession
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("digest")), "sizes")
     sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     targets = source_targets(sizes)
     blocks = np.array([-(-sizes[name] // BLOCK_WORDS) for name in targets] or [0])
-    wanted = np.array([target / BLOCK_WORDS for target in targets.values()] or [0.0])
+    # The last block of a source is shorter, in a small source by much.
+    average = [sizes[name] / max(1, n) for name, n in zip(targets, blocks)]
+    wanted = np.array([target / max(1, words) for target, words in zip(targets.values(), average)] or [0.0])
     group = spark.createDataFrame(
         [(name, i, sizes[name], target) for i, (name, target) in enumerate(targets.items())],
         "name string, number int, source_size long, target double",
@@ -145,7 +156,7 @@ def draw_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     # A document with words has a start of its own within its source.
     found = placed.join(used, ["number", "start", "size"], "left")
     return found.select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "parts"
+        "doc_id", "source", "size", "digest", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "parts"
     )
 
 
@@ -167,10 +178,10 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     A document appears once for every time that any of its words are taken, with
     the stretches taken that often; ``n_chars``, if there, is counted anew. Of
-    rows with one id the greatest ``parts`` hold for all.
+    rows with one id, or none, and one text the greatest ``parts`` hold for all.
     """
     name = free_name(docs, "parts")
-    drawn = draw_mix(docs, seed).where("taken > 0").groupBy(F.col("doc_id").alias(f"{name}_id"))
+    drawn = draw_mix(docs, seed).where("taken > 0").groupBy(F.col("doc_id").alias(f"{name}_id"), F.col("digest").alias(f"{name}_digest"))
     drawn = drawn.agg(F.max("parts").alias(name))
 
     @F.pandas_udf("array<string>")
@@ -178,7 +189,8 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
         most = [max(part["times"] for part in own) for own in parts]
         return pd.Series([[_cut(t, p, n) for n in range(1, m + 1)] for t, p, m in zip(text, parts, most)])
 
-    mixed = docs.join(drawn, docs["doc_id"] == F.col(f"{name}_id")).where("text IS NOT NULL")
+    same = docs["doc_id"].eqNullSafe(F.col(f"{name}_id")) & (F.xxhash64(docs["text"]) == F.col(f"{name}_digest"))
+    mixed = docs.join(drawn, same).where("text IS NOT NULL")
     mixed = mixed.withColumn("text", F.explode(cut("text", name)))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -187,4 +199,4 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes from every document of the folder."""
-    return draw_mix(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("parts", "source")
+    return draw_mix(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("parts", "source", "digest")

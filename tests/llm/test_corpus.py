@@ -94,6 +94,20 @@ def test_mix_comes_near_its_targets_and_cuts_texts(spark):
     assert words.to_dict() == {r.doc_id: r.taken for r in drawn.itertuples() if r.taken}
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [doc_row(i, sentence(i, 50), source=f"s{i}") for i in range(6)] + [doc_row(9, sentence(9, 200), source="t")]
+    rows += [doc_row(100 + i, sentence(i, 9_000), source="z") for i in range(20)]
+    drawn = source_mix.draw_mix(spark.createDataFrame(rows, DOCS_SCHEMA)).collect()
+    small = {row["source"]: (row["taken"], row["target"]) for row in drawn if row["source"] != "z"}
+    assert small == {f"s{i}": (150, 150.0) for i in range(6)} | {"t": (600, 600.0)}
+
+
+def test_texts_without_an_id_of_their_own_are_mixed(spark):
+    rows = [doc_row(None, "a b c"), doc_row(7, "d e f g h"), doc_row(7, "i"), doc_row(None, None)]
+    mixed = source_mix.mix_documents(spark.createDataFrame(rows, DOCS_SCHEMA))
+    assert {(row["doc_id"], row["text"].strip()) for row in mixed.collect()} == {(None, "a b c"), (7, "d e f g h"), (7, "i")}
+
+
 def test_mix_takes_odd_rows(odd_docs, no_docs):
     drawn = source_mix.draw_mix(odd_docs).collect()
     assert len(drawn) == odd_docs.count()
