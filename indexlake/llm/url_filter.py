@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexlake.llm.calibration import Calibration, fit_calibration
@@ -18,8 +14,6 @@ SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 
 # The next byte is predicted from up to this many bytes before it.
 MAX_CONTEXT = 5
-# Cells of the model: n-grams share cells once there are more of them. A prime.
-MODEL_CELLS = 1_048_573
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,95 +38,64 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that end at each byte of the texts, and the text that each byte belongs to.
+def predicted_bytes(urls: DataFrame) -> DataFrame:
+    """``id, gram, accepted``: one row per byte of ``url``, ``gram`` being it with the bytes before it.
 
-    Row k holds the byte with the k bytes before it, packed into one integer
-    with k above them; -1 where the text has fewer bytes before.
-    """
-    raw = [t.encode("utf-8", "replace") for t in texts]
-    lengths = np.array([len(r) for r in raw], int)
-    data = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(raw)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    grams = np.full((MAX_CONTEXT + 1, len(data)), -1, np.int64)
-    packed = data.copy()
-    for k in range(MAX_CONTEXT + 1):
-        if k:
-            packed[k:] |= data[:-k] << (8 * k)
-        grams[k] = np.where(place >= k, packed | (k << 56), -1)
-    return grams, owner
-
-
-@dataclass(frozen=True)
-class MarkovModel:
-    """Counts of n-grams, of their contexts, and of the bytes seen after each context."""
-
-    grams: np.ndarray
-    contexts: np.ndarray
-    followers: np.ndarray
-
-    def log_chance(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of each byte. Longer contexts lean on shorter ones by Witten-Bell smoothing."""
-        chance = np.full(grams.shape[1], 1 / 256)
-        for order in grams:
-            cell, above = order % MODEL_CELLS, (order >> 8) % MODEL_CELLS
-            seen = np.where(order >= 0, self.contexts[above], 0)
-            variety = np.where(seen > 0, self.followers[above], 1)
-            count = np.where(seen > 0, self.grams[cell], 0)
-            chance = (np.minimum(count, seen) + variety * chance) / (seen + variety)
-        return np.log(chance)
-
-
-def fit_models(urls: DataFrame) -> tuple[MarkovModel, MarkovModel]:
-    """Models of accepted and of rejected URLs, from all rows of ``address, accepted``.
-
-    The n-grams are counted in Spark; what reaches the driver has at most
-    ``MODEL_CELLS`` cells, however many URLs there are.
+    Zero bytes stand before the start, so all grams have the same length.
     """
+    padded = F.concat(F.lit("\0" * MAX_CONTEXT), "url").cast("binary")
+    places = F.sequence(F.lit(1), F.octet_length("url"))
+    grams = F.transform(places, lambda at: F.substring(padded, at, F.lit(MAX_CONTEXT + 1)))
+    return urls.where("url != ''").select("id", "accepted", F.explode(grams).alias("gram"))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for accepted, part in batch.groupby("accepted"):
-                found, times = np.unique(ngrams(list(part["address"]))[0], return_counts=True)
-                yield pd.DataFrame({"accepted": accepted, "gram": found[found >= 0], "n": times[found >= 0]})
-
-    counts = urls.select("address", "accepted").mapInPandas(count, "accepted boolean, gram long, n long")
-    counts = written(counts.groupBy("accepted", "gram").agg(F.sum("n").alias("n")), "url-grams")
-    context = F.shiftright("gram", 8)
-    both = counts.groupBy("accepted", (F.col("gram") % MODEL_CELLS).alias("cell")).agg(F.sum("n").alias("grams"))
-    above = counts.groupBy("accepted", (context % MODEL_CELLS).alias("cell")).agg(
-        F.sum("n").alias("contexts"), F.count("*").alias("followers")
-    )
-    both, above = both.toPandas(), above.toPandas()
 
-    def table(frame: pd.DataFrame, accepted: bool, name: str) -> np.ndarray:
-        cells = np.zeros(MODEL_CELLS, np.float32)
-        part = frame[frame["accepted"] == accepted]
-        cells[part["cell"]] = part[name]
-        return cells
+def gram_ratios(grams: DataFrame) -> DataFrame:
+    """``gram, ratio``: log of how much likelier its last byte is in accepted than in rejected URLs.
 
-    accepted, rejected = (
-        MarkovModel(table(both, side, "grams"), table(above, side, "contexts"), table(above, side, "followers"))
-        for side in (True, False)
+    ``grams`` has the columns ``gram, accepted``; rows where ``accepted`` is NULL
+    get a ratio without being learned from. Each model predicts a byte from the
+    bytes before it and leans on shorter contexts by Witten-Bell smoothing. All
+    counts stay in Spark tables keyed by the gram. At most 256 grams share a
+    context, or a shorter gram, so no key is hot.
+    """
+    longest = MAX_CONTEXT + 1
+    whole = grams.groupBy("gram").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
+    ends = F.transform(
+        F.sequence(F.lit(1), F.lit(longest)), lambda n: F.substring("gram", F.lit(longest + 1) - n, n)
     )
-    return accepted, rejected
-
-
-def score_urls(urls: DataFrame, models: tuple[MarkovModel, MarkovModel]) -> DataFrame:
-    """Add ``score``: mean log-likelihood ratio per byte of ``address``, accepted over rejected; 0 if empty."""
-    shared = urls.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accepted, rejected = shared.value
-        for batch in batches:
-            grams, owner = ngrams(list(batch["address"]))
-            ratio = accepted.log_chance(grams) - rejected.log_chance(grams)
-            length = np.bincount(owner, minlength=len(batch))
-            yield batch.assign(score=np.bincount(owner, ratio, len(batch)) / np.maximum(length, 1))
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema.fields)
-    return urls.mapInPandas(score, f"{schema}, score double")
+    counts = whole.select(F.explode(ends).alias("gram"), "good", "bad").groupBy("gram")
+    counts = counts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    size = F.octet_length("gram")
+    same_context = Window.partitionBy(F.substring("gram", F.lit(1), size - 1))
+    for side in ("good", "bad"):
+        counts = counts.withColumn(f"{side}_seen", F.sum(side).over(same_context))
+        counts = counts.withColumn(f"{side}_variety", F.count_if(F.col(side) > 0).over(same_context))
+    counts = written(counts.withColumn("size", size), "url-grams")
+
+    def smoothed(side: str, shorter: Column) -> Column:
+        seen, variety = F.col(f"{side}_seen"), F.col(f"{side}_variety")
+        return F.when(seen > 0, (F.col(side) + variety * shorter) / (seen + variety)).otherwise(shorter)
+
+    sides = ("good", "bad")
+    chances = counts.where("size = 1").select("gram", *(smoothed(s, F.lit(1 / 256)).alias(f"{s}_chance") for s in sides))
+    for n in range(2, longest + 1):
+        shorter = chances.select(F.col("gram").alias("end"), *(F.col(f"{s}_chance").alias(f"{s}_shorter") for s in sides))
+        level = counts.where(F.col("size") == n).withColumn("end", F.substring("gram", 2, n - 1)).join(shorter, "end")
+        chances = level.select("gram", *(smoothed(s, F.col(f"{s}_shorter")).alias(f"{s}_chance") for s in sides))
+    return chances.select("gram", (F.ln("good_chance") - F.ln("bad_chance")).alias("ratio"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """``id, score``: mean log-likelihood ratio per byte of ``url``, accepted over rejected.
+
+    ``urls`` has the columns ``id, url, accepted``; the models learn from the rows
+    where ``accepted`` isn't NULL. Empty URLs have no row. Common grams, such as
+    those of ``https://``, are skewed join keys once the ratios are too many to
+    broadcast; adaptive execution splits them.
+    """
+    grams = predicted_bytes(urls)
+    ratios = written(gram_ratios(grams), "url-gram-ratios")
+    return grams.join(ratios, "gram").groupBy("id").agg(F.avg("ratio").alias("score"))
 
 
 def calibrate(scored: DataFrame) -> Calibration:
@@ -146,29 +109,31 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], key: str = "page_id", url
     """Verdict for every URL: ``page_id, host, path, rule, verdict, score, chance``.
 
     URLs that a rule decides train the models, save a fifth that calibrates
-    them. The rest are allowed if acceptance is at least as likely as rejection;
-    so are empty, malformed and NULL URLs, and all of them while no rule has
-    both blocked and allowed some. Repeated rows are judged alike; other columns
-    are ignored, and an empty table gives no rows.
+    them. The rest are judged by their whole text, query and fragment included,
+    and allowed if acceptance is at least as likely as rejection; so are empty
+    and NULL URLs, and all of them while no rule has both blocked and allowed
+    some. Repeated rows are judged alike; other columns are ignored, and an
+    empty table gives no rows.
     """
-    host, path = url_host(F.col(url)), url_path(F.col(url))
-    parts = urls.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"))
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
+    pages = urls.select(F.col(key).alias("page_id"), F.coalesce(F.col(url), F.lit("")).alias("url"))
+    # Written with its ids, since another run of the same step could number the rows differently.
+    pages = written(pages.withColumn("id", F.monotonically_increasing_id()), "urls")
     decided = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
-    judged = parts.withColumn("rule", rule).withColumn("decided", decided[F.col("rule")])
-    judged = judged.withColumn("address", F.concat("host", "path"))
-
-    labelled = judged.where("decided IS NOT NULL").withColumn("accepted", F.col("decided") == "allow")
+    judged = pages.select("*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    judged = judged.withColumn("decided", decided[F.col("rule")]).withColumn("accepted", F.col("decided") == "allow")
     held_out = F.coalesce(hash_bucket(F.col("page_id"), 5), F.lit(0)) == 0
-    models = fit_models(labelled.where(~held_out))
-    chance = calibrate(score_urls(labelled.where(held_out).select("address", "accepted"), models))
+
+    scores = written(score_urls(judged.withColumn("accepted", F.when(~held_out, F.col("accepted")))), "url-scores")
+    scored = judged.join(scores, "id", "left").fillna(0.0, "score")
+    chance = calibrate(scored.where(held_out & F.col("accepted").isNotNull()))
 
     @F.pandas_udf("double")
     def accepted_chance(score: pd.Series) -> pd.Series:
         return pd.Series(chance(score.to_numpy()))
 
-    scored = score_urls(judged, models).withColumn("chance", accepted_chance("score"))
-    likely = F.when((F.col("address") == "") | (F.col("chance") >= 0.5), "allow").otherwise("block")
+    scored = scored.withColumn("chance", accepted_chance("score"))
+    likely = F.when((F.col("url") == "") | (F.col("chance") >= 0.5), "allow").otherwise("block")
     return scored.select(
         "page_id", "host", "path", "rule", F.coalesce("decided", likely).alias("verdict"), "score", "chance"
     )

@@ -6,8 +6,10 @@ import base64
 import gzip
 import hashlib
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tests.llm.conftest import DOCS_SCHEMA, doc_row, sentence
 
@@ -157,7 +159,8 @@ def test_url_rules_and_parts(spark):
     found = {r["page_id"]: r for r in url_filter.judge_urls(pages, url_filter.SITE_RULES).collect()}
     for i, (host, path, rule, verdict) in enumerate(urls.values()):
         assert (found[i]["host"], found[i]["path"], found[i]["rule"]) == (host, path, rule)
-        assert found[i]["verdict"] == (verdict or found[i]["verdict"]) and (host or found[i]["verdict"] == "allow")
+        assert found[i]["verdict"] == (verdict or found[i]["verdict"])
+    assert found[6]["verdict"] == found[7]["verdict"] == "allow"
     assert url_filter.judge_urls(pages.limit(0), url_filter.SITE_RULES).count() == 0
 
 
@@ -173,6 +176,38 @@ def test_url_models_learn_from_the_rules(spark):
     assert len(right) == 1000 and np.mean(right) > 0.95
 
 
+def test_url_scores_equal_plain_counts(spark):
+    rng = random.Random(9)
+    urls = ["".join(rng.choices("ab/?é", k=rng.randint(0, 30))) for _ in range(400)] + ["https://a", "https://a"]
+    rows = [(i, u, (True, False, None)[i % 3]) for i, u in enumerate(urls)]
+    found = {r["id"]: r["score"] for r in url_filter.score_urls(spark.createDataFrame(rows, "id long, url string, accepted boolean")).collect()}
+
+    start = b"\0" * url_filter.MAX_CONTEXT
+    seen = {side: Counter() for side in (True, False)}
+    for _, url, side in rows:
+        text = start + url.encode()
+        for at in range(len(start), len(text)) if side is not None else ():
+            seen[side].update((text[at - k : at], text[at]) for k in range(len(start) + 1))
+    followers = {side: defaultdict(dict) for side in seen}
+    for side, counts in seen.items():
+        for (context, byte), n in counts.items():
+            followers[side][context][byte] = n
+
+    def log_chance(side, text, at):
+        chance = 1 / 256
+        for k in range(len(start) + 1):
+            if after := followers[side].get(text[at - k : at]):
+                chance = (after.get(text[at], 0) + len(after) * chance) / (sum(after.values()) + len(after))
+        return np.log(chance)
+
+    assert set(found) == {i for i, url, _ in rows if url}
+    for i, url, _ in rows:
+        if url:
+            text = start + url.encode()
+            ratios = [log_chance(True, text, at) - log_chance(False, text, at) for at in range(len(start), len(text))]
+            assert found[i] == pytest.approx(np.mean(ratios), abs=1e-9)
+
+
 def test_archives_round_trip(spark):
     # The second payload is longer than 16 MiB, where a record's gzip member doesn't end in a zero byte.
     html = ["<p>é\r\n\r\n</p>", "x" * (17 << 20), "", "<p>é\r\n\r\n</p>", "same", "same", "<p>é\r\n\r\n</p>"]
