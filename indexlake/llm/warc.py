@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from indexlake.llm.tables import scratch_folder, written
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Records in one archive file at most, which bounds what a reading task holds.
-RECORDS_PER_FILE = 20_000
+# Bytes in one archive file at most, unless a single record is longer. This bounds what a reading task holds.
+FILE_BYTES = 64 << 20
 READ_BYTES = 1 << 14
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -41,21 +41,26 @@ def resolve_revisits(pages: DataFrame, minimum_bytes: int = 0) -> DataFrame:
 
     Of the pages with equal payloads of at least ``minimum_bytes``, the one with
     the largest id is the response and the others revisit it. Only digests and
-    ids are shuffled to find repeats, summed up before they move, so a payload
-    that a third of all pages share does no harm. A repeated id with the same
+    ids are shuffled to find repeats, and payloads meet the result by page id
+    as well, so a payload that a third of all pages share isn't gathered in one
+    place. A repeated id with the same
     payload gives two responses; pages without an id are responses unless
     another page has their payload.
     """
     digested = pages.withColumn("payload_digest", payload_digest(F.col("payload")))
-    long_enough = digested.where(F.octet_length("payload") >= minimum_bytes)
-    repeats = long_enough.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    repeats = written(repeats.where("n > 1 AND original IS NOT NULL").drop("n"), "repeated-payloads")
-    revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("original")) & F.col("original").isNotNull(), F.lit(False))
+    digests = digested.where(F.octet_length("payload") >= minimum_bytes).select("page_id", "payload_digest")
+    digests = written(digests, "payload-digests")
+    repeats = digests.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+    repeats = repeats.where("n > 1 AND refers_to IS NOT NULL").drop("n")
+    revisits = digests.join(repeats, "payload_digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+    revisits = written(revisits.distinct(), "revisits").alias("revisits")
+    same_page = F.col("pages.page_id").eqNullSafe(F.col("revisits.page_id"))
+    same_payload = F.col("pages.payload_digest") == F.col("revisits.payload_digest")
+    kind = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     return (
-        digested.join(repeats, "payload_digest", "left")
-        .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-        .withColumn("refers_to", F.when(revisit, F.col("original")))
-        .drop("original")
+        digested.alias("pages")
+        .join(revisits, same_page & same_payload, "left")
+        .select("pages.*", kind.alias("record_type"), "refers_to")
     )
 
 
@@ -87,6 +92,8 @@ def warc_record(page_id, url, payload: str, digest: str, kind: str, refers_to, c
 def write_archives(resolved: DataFrame, folder: str, captured: datetime | None = None) -> None:
     """Write one WARC record per row, each a gzip member of its own, as archive tools expect.
 
+    Each task begins a new archive file, in the next ``archive=`` folder, where
+    the current one would exceed ``FILE_BYTES``.
     Spark's text writer commits the files, so a lost task leaves nothing behind.
     It ends every row with a separator. That is a zero byte here, which stands
     for the last byte of the member: the highest byte of the record's size, and
@@ -96,14 +103,22 @@ def write_archives(resolved: DataFrame, folder: str, captured: datetime | None =
     columns = ["page_id", "url", "payload", "payload_digest", "record_type", "refers_to"]
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        archive = used = 0
         for batch in batches:
             for at in range(0, len(batch), 100):
-                rows = batch.iloc[at : at + 100].itertuples(index=False, name=None)
-                members = [warc_record(*row, date) for row in rows]
-                yield pd.DataFrame({"record": [(m if not m[-1] else m + EMPTY_MEMBER)[:-1] for m in members]})
-
-    rows = resolved.select(*columns).mapInPandas(records, "record binary").select(F.col("record").cast("string"))
-    rows.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+                found = []
+                for row in batch.iloc[at : at + 100].itertuples(index=False, name=None):
+                    member = warc_record(*row, date)
+                    member += EMPTY_MEMBER if member[-1] else b""
+                    if used and used + len(member) > FILE_BYTES:
+                        archive, used = archive + 1, 0
+                    used += len(member)
+                    found.append((member[:-1], archive))
+                yield pd.DataFrame(found, columns=["record", "archive"])
+
+    rows = resolved.select(*columns).mapInPandas(records, "record binary, archive int")
+    rows = rows.select(F.col("record").cast("string"), "archive")
+    rows.write.partitionBy("archive").option("lineSep", "\0").text(folder)
 
 
 def members(data: bytes) -> Iterator[bytes]:

@@ -226,6 +226,18 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, folder).count() == 0
 
 
+def test_archive_files_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 4000)
+    rng = random.Random(3)
+    html = [rng.randbytes(rng.choice([10, 300, 900])).hex() for _ in range(60)] + [rng.randbytes(9000).hex()]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)], "page_id long, url string, payload string")
+    folder = scratch_folder(spark, "warc")
+    warc.write_archives(warc.resolve_revisits(pages.coalesce(1)), folder)
+    sizes = [r["length"] for r in spark.read.format("binaryFile").load(folder).select("length").collect()]
+    assert len(sizes) > 10 and sorted(sizes)[-2] <= 4000 < max(sizes)
+    assert sorted(r["page_id"] for r in warc.read_archives(spark, folder).collect()) == list(range(61))
+
+
 def test_archive_records_are_gzip_members_of_their_own():
     record = warc.warc_record(7, None, "hi", "D", "revisit", 9, "2024-01-01T00:00:00Z")
     text = gzip.decompress(record)
