@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from indexlake.operators import marts, quality, staging
+from indexlake.operators import analysis, marts, quality, staging
 from indexlake.sources import dimensions
 from indexlake.sources.audit import LoadAudit, load_with_audit
 from indexlake.sources.backup import dated_backup
 from indexlake.sources.landing import category_landing, landing_snapshot
-from indexlake.sources.scans import normalize_readings
+from indexlake.sources.scans import cpi_scan, normalize_readings
 from indexlake.sources.warehouse import LOAD_RESULT, Warehouse, path_exists
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,8 @@ ROW_COUNTS = StructType(
     [StructField("table_name", StringType(), True), StructField("row_count", LongType(), True)]
 )
 RAW_TABLES = {"cpi_data": "raw.cpi_data", "categories": "raw.categories"}
+# Raw table of each code granularity: divisions, groups and classes.
+RELEASE_TABLES = {"2d": "raw.cpi_data", "3d": "raw.cpi_data_3d", "4d": "raw.cpi_data_4d"}
 BACKUP_DATASETS = {"cpi": "raw.cpi_data", "categories": "raw.categories"}
 
 
@@ -86,6 +89,41 @@ def ingest_job(readings: DataFrame, categories: DataFrame, config: RefreshConfig
     return _counts(spark, loaded, LOAD_RESULT)
 
 
+def detailed_ingest(
+    spark: SparkSession,
+    releases: Mapping[str, str],
+    config: RefreshConfig,
+    audit: LoadAudit,
+    granularities: Sequence[str] = ("2d",),
+) -> DataFrame:
+    """Validate, land and load the release of each chosen granularity into a raw table of its own.
+
+    ``releases`` gives the Parquet location of each granularity's readings. An
+    unknown granularity or a release without a required column raises before
+    anything is written. Tables of other granularities stay as they are. A
+    failing load is audited and stops the job. Returns one row per release:
+    ``granularity``, ``table_name`` (without layer), ``records_loaded``, and the
+    range of dates and numbers of states and divisions in the loaded table.
+    """
+    chosen = list(dict.fromkeys(granularities))
+    if not chosen:
+        raise ValueError("no granularity chosen")
+    if unknown := [g for g in chosen if g not in RELEASE_TABLES or g not in releases]:
+        raise ValueError(f"unknown granularity {', '.join(map(repr, unknown))}; there are {', '.join(RELEASE_TABLES)}")
+    scans = {granularity: cpi_scan(spark, releases[granularity]) for granularity in chosen}
+    for readings in scans.values():
+        quality.require_columns(readings)
+    profiles = []
+    for granularity, readings in scans.items():
+        table = RELEASE_TABLES[granularity]
+        name = table.partition(".")[2]
+        load_with_audit(landing_snapshot(readings, config.landing_path(name)), config.warehouse, table, audit)
+        profile = analysis.dataset_profile(config.warehouse.read(spark, table))
+        names = F.lit(granularity).alias("granularity"), F.lit(name).alias("table_name")
+        profiles.append(profile.withColumnRenamed("total_records", "records_loaded").select(*names, "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def landing_reload(spark: SparkSession, config: RefreshConfig, audit: LoadAudit) -> DataFrame:
     """Load both landing copies into the raw layer, with audit rows.
 

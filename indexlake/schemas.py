@@ -36,6 +36,9 @@ LOAD_METADATA = _schema(
     ("source_file", S),
 )
 
+# The readings' revision history; valid_to is NULL while a row is valid.
+READING_HISTORY = _schema(*((f.name, f.dataType) for f in RAW_CPI), ("valid_from", D), ("valid_to", D))
+
 # Staging layer.
 STAGED_CATEGORIES = _schema(
     ("division", S), ("category_name_en", S), ("category_name_bm", S), ("category_level", L)
@@ -76,7 +79,14 @@ STATE_COMPARISON = _schema(
 
 # Tables of each layer, by name without the layer prefix.
 LAYER_TABLES: dict[str, dict[str, StructType]] = {
-    "raw": {"cpi_data": RAW_CPI, "categories": RAW_CATEGORIES, "load_metadata": LOAD_METADATA},
+    "raw": {
+        "cpi_data": RAW_CPI,
+        "cpi_data_3d": RAW_CPI,
+        "cpi_data_4d": RAW_CPI,
+        "categories": RAW_CATEGORIES,
+        "load_metadata": LOAD_METADATA,
+        "reading_history": READING_HISTORY,
+    },
     "staging": {"categories": STAGED_CATEGORIES, "cpi_monthly": STAGED_CPI, "states": STATES},
     "mart": {
         "inflation_by_state": INFLATION_BY_STATE,

@@ -38,10 +38,13 @@ SAVE_MODES = {
     "replace_partitions": "overwrite",
 }
 
-# Tables stored partitioned by month, so a release that revises a few
-# months rewrites only those months.
+# Readings are stored by month, so a release that revises a few months
+# rewrites only those; their history by the day on which a row ended.
 TABLE_PARTITIONS: dict[str, tuple[str, ...]] = {
     "raw.cpi_data": ("date",),
+    "raw.cpi_data_3d": ("date",),
+    "raw.cpi_data_4d": ("date",),
+    "raw.reading_history": ("valid_to",),
     "staging.cpi_monthly": ("date",),
 }
 
@@ -54,7 +57,7 @@ LOAD_RESULT = StructType(
 
 
 # Raw inputs may carry extra source columns beyond the declared ones.
-OPEN_SCHEMA_TABLES = frozenset({"raw.cpi_data", "raw.categories"})
+OPEN_SCHEMA_TABLES = frozenset({"raw.cpi_data", "raw.cpi_data_3d", "raw.cpi_data_4d", "raw.categories"})
 
 
 def declared_schema(table: str) -> StructType | None:
