@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexlake.operators import analysis, comparisons, forecast, latest, marts, outages, quality, reports, staging
+from indexlake.operators import analysis, comparisons, contributions, forecast, latest, marts, outages, quality, reports, staging
 from indexlake.sources import dimensions, scans
 
 TABLES = ("cpi_data", "cpi_data_3d", "cpi_data_4d", "categories", "state_regions", "load_metadata")
@@ -74,6 +74,10 @@ def calendar_yoy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.calendar_yoy_by_state(inflation)
 
 
+def inflation_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contributions.inflation_contributions(read_readings(spark, data_dir))
+
+
 def inflation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.inflation_forecast(read_readings(spark, data_dir))
 
