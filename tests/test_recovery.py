@@ -44,6 +44,22 @@ def test_replace_keeps_its_rows_without_success_marks(spark, tmp_path):
         hadoop.unset(MARKS)
 
 
+def test_new_table_is_written_once_without_a_shuffle(spark, tmp_path):
+    readings, context = _readings(spark, 30), spark.sparkContext
+    warehouse = Warehouse(str(tmp_path), register=False)
+    context.setJobGroup("first-load", "first load")
+    try:
+        warehouse.write(readings, "raw.cpi_data")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("first-load")]
+    assert stages == [1]
+    for months in (30, 4):
+        warehouse.write(_readings(spark, months), "raw.cpi_data")
+        assert _rows(warehouse.read(spark, "raw.cpi_data").select(*readings.columns)) == _rows(_readings(spark, months))
+
+
 def test_stopped_partition_replacement_loses_nothing(spark, tmp_path):
     warehouse = Warehouse(str(tmp_path), register=False)
     config, audit = jobs.RefreshConfig(warehouse), LoadAudit(warehouse)
