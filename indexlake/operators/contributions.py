@@ -17,6 +17,8 @@ BASKET = tuple(f"{n:02d}" for n in range(1, 14))
 MIN_FULL_MONTHS = 24
 # No index reaches this; such readings are typing errors.
 INDEX_LIMIT = 1_000_000
+YEAR = 12
+CONTRIBUTIONS = "state string, date date, division string, weight double, contribution double, yoy_change double"
 
 
 def basket_weights(gaps: np.ndarray) -> np.ndarray:
@@ -49,11 +51,33 @@ def basket_weights(gaps: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def _fitted_weights(states: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contributions(states: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of ``CONTRIBUTIONS`` for every state; each holds its ``months`` and their ``indices``, all-items first."""
     for batch in states:
-        for row in batch.itertuples(index=False):
-            weights = basket_weights(np.stack(row.gaps).astype(float))
-            yield pd.DataFrame({"state": row.state, "division": row.divisions, "weight": weights})
+        for state, months, indices in zip(batch["state"], batch["months"], batch["indices"]):
+            by_month = np.full((months.max() - months.min() + 1, 1 + len(BASKET)), np.nan)
+            by_month[months - months.min()] = np.stack(indices)
+            reported = np.flatnonzero(~np.isnan(by_month[:, 1:]).all(axis=0))
+            all_items, divisions = by_month[:, :1], by_month[:, 1 + reported]
+            gaps = (divisions - all_items)[~np.isnan(divisions - all_items).any(axis=1)]
+            if len(gaps) < MIN_FULL_MONTHS or not len(reported):
+                continue
+            weights = basket_weights(gaps)
+            now, before = all_items[YEAR:], all_items[:-YEAR]
+            base = np.where(before == 0, np.nan, before)
+            contribution = weights * (divisions[YEAR:] - divisions[:-YEAR]) / base * 100
+            month, column = np.nonzero(~np.isnan(divisions[YEAR:] + divisions[:-YEAR] + now + before))
+            first = np.datetime64("1970-01") + (int(months.min()) + YEAR - 12 * 1970)
+            yield pd.DataFrame(
+                {
+                    "state": state,
+                    "date": (first + month).astype("datetime64[s]").astype(object),
+                    "division": np.array(BASKET, object)[reported[column]],
+                    "weight": weights[column],
+                    "contribution": contribution[month, column],
+                    "yoy_change": ((now / base - 1) * 100)[month, 0],
+                }
+            )
 
 
 def inflation_contributions(readings: DataFrame, all_items: str = "overall") -> DataFrame:
@@ -66,48 +90,13 @@ def inflation_contributions(readings: DataFrame, all_items: str = "overall") ->
     readings the greatest index below a million counts. Changes are NULL where
     the all-items index was 0 a year earlier.
 
-    Readings are reduced to one per month and division before they are gathered
-    by state, so a state is one row of bounded size.
+    Readings are reduced to one row per month, with a column for each division,
+    before they are gathered by state, so a state is one row of bounded size.
     """
     index = nan_to_null("index")
     known = readings.where(F.col("division").isin(all_items, *BASKET) & F.col("state").isNotNull() & F.col("date").isNotNull())
-    known = known.groupBy("state", month_number(F.col("date")).alias("month"), "division")
-    known = known.agg(F.max(F.when(index < INDEX_LIMIT, index)).alias("value")).where("value IS NOT NULL")
-    months = known.groupBy("state", "month").agg(
-        F.map_from_entries(F.collect_list(F.struct("division", "value"))).alias("of")
-    )
-    states = months.groupBy("state").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "of"))).alias("months"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("of"))))).alias("divisions"),
-    )
-    states = states.withColumn("divisions", F.array_remove("divisions", all_items))
-    full = F.filter(
-        F.map_values("months"),
-        lambda of: F.map_contains_key(of, all_items) & (F.size(of) == F.size("divisions") + 1),
-    )
-    states = states.withColumn("full", full).where((F.size("full") >= MIN_FULL_MONTHS) & (F.size("divisions") > 0))
-    gaps = F.transform("full", lambda of: F.transform("divisions", lambda code: of[code] - of[all_items]))
-    weights = states.select("state", "divisions", gaps.alias("gaps"))
-    weights = weights.mapInPandas(_fitted_weights, "state string, division string, weight double")
-
-    monthly = states.select("state", "months", "divisions", F.explode("months").alias("month", "now"))
-    monthly = monthly.withColumn("before", F.try_element_at("months", F.col("month") - 12)).where("before IS NOT NULL")
-    rows = monthly.select("state", "month", "now", "before", F.explode("divisions").alias("division"))
-    value = lambda of, code: F.try_element_at(of, code)
-    rows = rows.select(
-        "state",
-        F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("date"),
-        "division",
-        value("now", F.col("division")).alias("v"),
-        value("before", F.col("division")).alias("p"),
-        value("now", F.lit(all_items)).alias("a"),
-        value("before", F.lit(all_items)).alias("b"),
-    ).dropna(subset=["v", "p", "a", "b"])
-    return rows.join(weights, ["state", "division"]).select(
-        "state",
-        "date",
-        "division",
-        "weight",
-        (F.try_divide(F.col("weight") * (F.col("v") - F.col("p")), F.col("b")) * 100).alias("contribution"),
-        ((F.try_divide("a", "b") - 1) * 100).alias("yoy_change"),
-    )
+    known = known.where(index < INDEX_LIMIT).groupBy("state", month_number(F.col("date")).cast("int").alias("month"))
+    codes = (all_items, *BASKET)
+    months = known.agg(*(F.max(F.when(F.col("division") == code, index)).cast("double").alias(f"i{n}") for n, code in enumerate(codes)))
+    states = months.groupBy("state").agg(F.collect_list(F.struct("month", F.array(*(f"i{n}" for n in range(len(codes)))).alias("of"))).alias("rows"))
+    return states.select("state", F.col("rows.month").alias("months"), F.col("rows.of").alias("indices")).mapInPandas(_contributions, CONTRIBUTIONS)

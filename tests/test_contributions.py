@@ -71,3 +71,8 @@ def test_contributions_of_a_folder(spark, small_dir):
     assert len(found) and not found.duplicated(["state", "date", "division"]).any()
     weights = found.drop_duplicates(["state", "division"]).groupby("state")["weight"].sum()
     assert (weights > 1 - 1e-9).all() and (weights < 1 + 1e-9).all()
+
+
+def test_readings_are_shuffled_as_months_and_as_states(spark, small_dir):
+    found = inflation_contributions(folder.read_readings(spark, small_dir))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
