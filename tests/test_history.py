@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tests.conftest import data_root
 
-from indexlake.operators.vintages import READING_KEY, readings_as_of
+from indexlake.operators.vintages import READING_KEY, extend_history, readings_as_of
 from indexlake.plans import folder, history, jobs
 from indexlake.sources.audit import LoadAudit
 from indexlake.sources.warehouse import Warehouse
@@ -65,6 +65,14 @@ def test_history_has_one_row_per_run_of_equal_readings(spark, tmp_path):
     assert _rows(history.vintage_history(spark, config)) == sorted(ended, key=str)
 
 
+def test_snapshots_are_added_with_one_shuffle(spark):
+    current = spark.createDataFrame([("a", MONTH, "01", 1.0, _day(0))], f"{READING}, valid_from date")
+    snapshots = {_day(i): spark.createDataFrame([("a", MONTH, "01", value)], READING) for i, value in ((2, 3.0), (1, 1.0), (3, 3.0))}
+    found = extend_history(current, snapshots)
+    assert _rows(found) == sorted([("a", MONTH, "01", 1.0, _day(0), _day(2)), ("a", MONTH, "01", 3.0, _day(2), None)], key=str)
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_history_gives_back_every_snapshot(spark, tmp_path, odd_dir):
     config = _config(tmp_path)
     keys = folder.read_readings(spark, odd_dir).groupBy(*READING_KEY)
