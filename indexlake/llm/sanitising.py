@@ -1,4 +1,4 @@
-"""Personal data in texts, and the words around it that give it away.
+"""Personal data in texts, and the words beside it that give it away.
 
 Everything here is built from Spark's own column functions.
 """
@@ -25,8 +25,6 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 # A term is a whole word of at least three letters.
 TERM = r"(?<![^\s(\"'])\p{L}{3,}+(?![^\s.,;:!?)\"'])"
 
-# Characters before and after a piece of personal data that count as its surroundings.
-SURROUNDINGS = 100
 # A term discloses a value by the share of the value's own information that it carries. From the first share
 # on it is generalised to its initial, from the second on it is removed.
 GENERALISE, REMOVE = 0.75, 0.9
@@ -66,30 +64,23 @@ def running_totals(values: Column) -> Column:
 
 
 def find_spans(text: Column, pattern: str, valid: Callable[[Column], Column] | None = None) -> Column:
-    """Matches of a pattern: ``start, end, value`` and the text ``before`` and ``after``, as far as it counts.
+    """All matches of a pattern in the whole text: ``start, end, value``.
 
     The matches are cut out of the text. The lengths of the pieces give their places.
     """
     valid = valid or (lambda value: F.lit(True))
-    edge = F.lit(SURROUNDINGS)
 
-    def placed(values: Column, gaps: Column, ends: Column) -> Column:
+    def placed(values: Column, ends: Column) -> Column:
         def span(value: Column, i: Column) -> Column:
-            before, after = F.get(gaps, i), F.get(gaps, i + 1)
-            # Words that the limit cuts don't count.
-            before = F.when(F.length(before) <= edge, before).otherwise(F.regexp_replace(F.right(before, edge), r"^\S*", ""))
-            after = F.when(F.length(after) <= edge, after).otherwise(F.regexp_replace(F.left(after, edge), r"\S*$", ""))
             end = F.get(ends, i)
-            return F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"), before.alias("before"), after.alias("after")
-            )
+            return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
         return F.filter(F.transform(values, span), lambda s: valid(s["value"]))
 
     def located(values: Column) -> Column:
         lengths = lambda gaps: F.transform(values, lambda value, i: (F.length(value) + F.length(F.get(gaps, i))).cast("long"))
-        cut = _let(F.split(text, pattern, -1), lambda gaps: _let(running_totals(lengths(gaps)), lambda ends: placed(values, gaps, ends)))
-        nothing = F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>")
+        cut = _let(F.split(text, pattern, -1), lambda gaps: _let(running_totals(lengths(gaps)), lambda ends: placed(values, ends)))
+        nothing = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
         return F.when(F.exists(values, valid), cut).otherwise(nothing)
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
@@ -114,7 +105,7 @@ def personal_data(text: Column) -> Column:
         # An empty text in place of one without the sign that its kind needs spares it the search.
         needed = {"email": "@", "phone": "+"}.get(kind, "")
         searched = F.when(text.contains(needed), text).otherwise("") if needed else text
-        rest = ("end", "value", "before", "after")
+        rest = ("end", "value")
         return F.transform(
             find_spans(searched, PATTERNS[kind], lambda value: is_valid(kind, value)),
             lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), *(s[c].alias(c) for c in rest)),
@@ -123,35 +114,40 @@ def personal_data(text: Column) -> Column:
     return F.sort_array(F.concat(*map(spans, PATTERNS)))
 
 
-def surrounding_terms(found: DataFrame) -> DataFrame:
-    """``row, entity, term, start, end, context`` for the words near every piece of personal data."""
-    near = found.select("row", F.explode("base").alias("s"))
-    entity = F.concat_ws(":", "s.kind", F.translate(F.lower("s.value"), " ()-", ""))
-    near = near.select("row", "s", entity.alias("entity"), F.xxhash64("s.before", "s.after").alias("context"))
-    shifted = lambda text, by: F.transform(
-        find_spans(text, TERM),
-        lambda t: F.struct(F.lower(t["value"]).alias("term"), (t["start"] + by).alias("start"), (t["end"] + by).alias("end")),
-    )
-    terms = F.concat(
-        shifted(F.col("s.before"), F.col("s.start") - F.length("s.before")), shifted(F.col("s.after"), F.col("s.end"))
-    )
-    return near.select("row", "entity", "context", F.explode(terms).alias("t")).select("row", "entity", "context", "t.*")
+def replaced_spans(text: Column, spans: Column, new: Callable[[Column], Column]) -> Column:
+    """The text with ``new(span)`` for every span; where spans overlap, the first one's stands for all."""
+
+    def replace(state: Column, s: Column) -> Column:
+        before = F.substring(text, state["at"].cast("int") + 1, (s["start"] - state["at"]).cast("int"))
+        done = F.when(s["start"] >= state["at"], F.concat(state["done"], before, new(s))).otherwise(state["done"])
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), done.alias("done"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"].cast("int") + 1, F.length(text)))
+    return F.aggregate(spans, start, replace, rest)
+
 
+def protected_values(found: DataFrame, total: int) -> DataFrame:
+    """``row, entity, n_entity``: the secret values of every text that more than one different text holds."""
+    entity = lambda s: F.concat_ws(":", s["kind"], F.translate(F.lower(s["value"]), " ()-", ""))
+    values = found.select("row", "context", F.explode(F.array_distinct(F.transform("base", entity))).alias("entity"))
+    known = values.groupBy("entity").agg(F.count("*").alias("n_entity"), F.min("context").alias("low"), F.max("context").alias("high"))
+    known = known.where((F.lit(float(total)) >= F.col("n_entity") * 2**SECRET_BITS) & (F.col("low") != F.col("high")))
+    return values.join(known.select("entity", "n_entity"), "entity").select("row", "entity", "n_entity")
 
-def disclosures(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
+
+def disclosures(docs: DataFrame, found: DataFrame, protected: DataFrame, total: int) -> DataFrame:
     """``entity, term, share``: terms that give a protected value away, and how much of its information they carry.
 
     The information of a value is -log p(value), over all texts; what a term
     tells about it is their pointwise mutual information. Both are counted in
-    texts, copies included. A term only counts if it stands near the value in
-    two different surroundings, so that copies of one text prove nothing.
+    texts, copies included. A term counts wherever it stands in a text with the
+    value, but only if two such texts differ in more than their personal data,
+    so that copies of one text prove nothing.
     """
-    total = found.count()
-    entities = terms.groupBy("row", "entity").agg(F.lit(1)).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entities = entities.where(F.lit(float(total)) >= F.col("n_entity") * 2**SECRET_BITS)
-    pairs = terms.groupBy("row", "entity", "term").agg(F.min("context").alias("low"), F.max("context").alias("high"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.min("low").alias("low"), F.max("high").alias("high"))
-    pairs = pairs.where("low != high").join(entities, "entity")
+    pairs = protected.join(found.select("row", "context", "terms.value"), "row")
+    pairs = pairs.select("entity", "n_entity", "context", F.explode(F.array_distinct("value")).alias("term")).groupBy("entity", "n_entity", "term")
+    pairs = pairs.agg(F.count("*").alias("n_both"), F.min("context").alias("low"), F.max("context").alias("high")).where("low != high")
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM), F.lit(0)))
     known = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
@@ -162,25 +158,35 @@ def disclosures(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFram
 def find_disclosing_spans(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` of every document, its personal data ``base`` and all ``spans`` to sanitise.
 
-    ``spans`` adds to the personal data the terms near it that disclose it. Each
+    ``spans`` adds to the personal data the terms of the same text that disclose it. Each
     has ``start, kind, end, action``; kinds are numbered as in ``KINDS``, places
     count code points and ends are exclusive. A NULL or empty text has no spans.
     Repeated rows are treated alike, each as a text of its own; an empty table
-    gives no rows. Only places, values and their surroundings are shuffled.
+    gives no rows. Only places, values and the terms of texts with personal data are shuffled.
     """
     text = F.coalesce("text", F.lit(""))
     kept = F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept")
-    found = docs.select(F.monotonically_increasing_id().alias("row"), kept, personal_data(text).alias("base"))
-    found = written(found, "personal-data")
-    terms = written(surrounding_terms(found), "surrounding-terms")
-    telling = written(disclosures(docs, found, terms), "disclosures")
-    flagged = terms.join(telling, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
-    action = F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise")
-    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", action.alias("action"))
-    flagged = flagged.groupBy("row").agg(F.collect_list(span).alias("terms"))
+    found = docs.select(F.monotonically_increasing_id().alias("row"), kept, text.alias("text"), personal_data(text).alias("base"))
+    # The personal data itself has no terms. Blanks in its place leave all others where they are.
+    blank = replaced_spans(F.col("text"), F.col("base"), lambda s: F.repeat(F.lit(" "), (s["end"] - s["start"]).cast("int")))
+    blank = F.when(F.size("base") > 0, blank).otherwise("")
+    terms = F.transform(find_spans(F.col("blank"), TERM), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lower(t["value"]).alias("value")))
+    found = found.select("row", "kept", "base", blank.alias("blank"))
+    found = written(found.select("row", "kept", "base", F.xxhash64("blank").alias("context"), terms.alias("terms")), "personal-data")
+    total = found.count()
+    protected = written(protected_values(found, total), "protected-values")
+    telling = disclosures(docs, found, protected, total)
+    shares = protected.join(telling, "entity").groupBy("row", "term").agg(F.max("share").alias("share"))
+    shares = shares.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("shares"))
+
+    def flagged(t: Column) -> Column:
+        action = F.when(F.try_element_at("shares", t["value"]) >= REMOVE, "remove").otherwise("generalise")
+        return F.struct(t["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), t["end"].alias("end"), action.alias("action"))
+
+    flags = F.transform(F.filter("terms", lambda t: F.map_contains_key("shares", t["value"])), flagged)
     base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.lit("label").alias("action")))
-    spans = F.sort_array(F.concat(base, F.coalesce("terms", F.array().cast("array<struct<start:bigint,kind:int,end:bigint,action:string>>"))))
-    return found.join(flagged, "row", "left").select("kept", "base", spans.alias("spans"))
+    spans = F.when(F.col("shares").isNull(), base).otherwise(F.sort_array(F.concat(base, flags)))
+    return found.join(shares, "row", "left").select("kept", "base", spans.alias("spans"))
 
 
 def sanitised_text(text: Column, spans: Column) -> Column:
@@ -190,16 +196,11 @@ def sanitised_text(text: Column, spans: Column) -> Column:
     """
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
 
-    def replace(state: Column, s: Column) -> Column:
+    def replacement(s: Column) -> Column:
         initial = F.concat(F.substring(text, s["start"].cast("int") + 1, F.lit(1)), F.lit("."))
-        new = F.when(s["action"] == "label", F.get(names, s["kind"])).when(s["action"] == "remove", "[...]").otherwise(initial)
-        before = F.substring(text, state["at"].cast("int") + 1, (s["start"] - state["at"]).cast("int"))
-        done = F.when(s["start"] >= state["at"], F.concat(state["done"], before, new)).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), done.alias("done"))
+        return F.when(s["action"] == "label", F.get(names, s["kind"])).when(s["action"] == "remove", "[...]").otherwise(initial)
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"].cast("int") + 1, F.length(text)))
-    return F.aggregate(spans, start, replace, rest)
+    return replaced_spans(text, spans, replacement)
 
 
 def sanitise_documents(docs: DataFrame) -> DataFrame:

@@ -67,6 +67,16 @@ def test_terms_that_disclose_a_value_are_replaced(spark):
     assert all(texts[i] == sentence(i, 40) for i in range(400))
 
 
+def test_terms_far_from_a_value_disclose_it_too(spark):
+    # The number and the name are made up; there are some 400 characters between them.
+    rows = [doc_row(i, sentence(i, 40)) for i in range(400)]
+    rows += [doc_row(500 + i, f"Zorblatt {sentence(i, 60)} +49 30 12345678") for i in range(4)]
+    clean = sanitising.sanitise_documents(spark.createDataFrame(rows, DOCS_SCHEMA))
+    texts = {row["doc_id"]: row["text"] for row in clean.collect()}
+    for i in range(4):
+        assert texts[500 + i] == f"[...] {sentence(i, 60)} [phone]"
+
+
 def test_sanitising_odd_rows(odd_docs, no_docs):
     clean = sanitising.sanitise_documents(odd_docs)
     assert sorted(map(str, clean.collect())) == sorted(map(str, odd_docs.collect()))
