@@ -128,12 +128,16 @@ def replaced_spans(text: Column, spans: Column, new: Callable[[Column], Column])
 
 
 def protected_values(found: DataFrame, total: int) -> DataFrame:
-    """``row, entity, n_entity``: the secret values of every text that more than one different text holds."""
+    """``row, entity, n_entity, repeated``: the secret values of every text that stand in different surroundings.
+
+    Those are different texts, or different places of one text, where the value is ``repeated``.
+    """
     entity = lambda s: F.concat_ws(":", s["kind"], F.translate(F.lower(s["value"]), " ()-", ""))
-    values = found.select("row", "context", F.explode(F.array_distinct(F.transform("base", entity))).alias("entity"))
-    known = values.groupBy("entity").agg(F.count("*").alias("n_entity"), F.min("context").alias("low"), F.max("context").alias("high"))
-    known = known.where((F.lit(float(total)) >= F.col("n_entity") * 2**SECRET_BITS) & (F.col("low") != F.col("high")))
-    return values.join(known.select("entity", "n_entity"), "entity").select("row", "entity", "n_entity")
+    values = found.select("row", "context", F.explode(F.transform("base", entity)).alias("entity"))
+    values = values.groupBy("row", "context", "entity").agg((F.count("*") > 1).alias("repeated"))
+    known = values.groupBy("entity").agg(F.count("*").alias("n_entity"), F.min("context").alias("low"), F.max("context").alias("high"), F.bool_or("repeated").alias("twice"))
+    known = known.where((F.lit(float(total)) >= F.col("n_entity") * 2**SECRET_BITS) & (F.col("twice") | (F.col("low") != F.col("high"))))
+    return values.join(known.select("entity", "n_entity"), "entity").select("row", "entity", "n_entity", "repeated")
 
 
 def disclosures(docs: DataFrame, found: DataFrame, protected: DataFrame, total: int) -> DataFrame:
@@ -142,12 +146,14 @@ def disclosures(docs: DataFrame, found: DataFrame, protected: DataFrame, total:
     The information of a value is -log p(value), over all texts; what a term
     tells about it is their pointwise mutual information. Both are counted in
     texts, copies included. A term counts wherever it stands in a text with the
-    value, but only if two such texts differ in more than their personal data,
-    so that copies of one text prove nothing.
+    value, but only if the value has two different surroundings there, so that
+    copies of one text prove nothing.
     """
     pairs = protected.join(found.select("row", "context", "terms.value"), "row")
-    pairs = pairs.select("entity", "n_entity", "context", F.explode(F.array_distinct("value")).alias("term")).groupBy("entity", "n_entity", "term")
-    pairs = pairs.agg(F.count("*").alias("n_both"), F.min("context").alias("low"), F.max("context").alias("high")).where("low != high")
+    pairs = pairs.select("entity", "n_entity", "repeated", "context", F.explode(F.array_distinct("value")).alias("term")).groupBy("entity", "n_entity", "term")
+    pairs = pairs.agg(
+        F.count("*").alias("n_both"), F.min("context").alias("low"), F.max("context").alias("high"), F.bool_or("repeated").alias("twice")
+    ).where("twice OR low != high")
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM), F.lit(0)))
     known = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
@@ -171,8 +177,8 @@ def find_disclosing_spans(docs: DataFrame, *keep: str) -> DataFrame:
     blank = replaced_spans(F.col("text"), F.col("base"), lambda s: F.repeat(F.lit(" "), (s["end"] - s["start"]).cast("int")))
     blank = F.when(F.size("base") > 0, blank).otherwise("")
     terms = F.transform(find_spans(F.col("blank"), TERM), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lower(t["value"]).alias("value")))
-    found = found.select("row", "kept", "base", blank.alias("blank"))
-    found = written(found.select("row", "kept", "base", F.xxhash64("blank").alias("context"), terms.alias("terms")), "personal-data")
+    found = found.select("row", "kept", "base", F.xxhash64("text").alias("context"), blank.alias("blank"))
+    found = written(found.select("row", "kept", "base", "context", terms.alias("terms")), "personal-data")
     total = found.count()
     protected = written(protected_values(found, total), "protected-values")
     telling = disclosures(docs, found, protected, total)
