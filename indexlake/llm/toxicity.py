@@ -37,23 +37,33 @@ def terms(text: str | None) -> Counter:
     return Counter(LETTERS.findall(text.lower())) if isinstance(text, str) else Counter()
 
 
+def spans(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of everything in the chosen groups, where ``starts`` has each group's first place; and the groups' sizes."""
+    first = starts[chosen].astype(np.int64)
+    size = starts[chosen + 1] - first
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum()), size
+
+
 @dataclass(frozen=True)
 class ExampleIndex:
     """Inverted index of labelled examples, in blocks that know each term's highest weight.
 
     Postings are ordered by term, then by example, so a term's postings within
-    one block are neighbours. Examples with the same strongest term stand
-    together, which makes the blocks' bounds tight.
+    one block are neighbours. They form a cell; a term has cells only for the blocks
+    that hold it, so the index grows with its postings. Examples with the same strongest
+    term stand together, which makes the blocks' bounds tight.
     """
 
     vocabulary: dict[str, int]
     term_weights: np.ndarray
     labels: np.ndarray
     keys: np.ndarray
-    starts: np.ndarray  # of (term, block), in the postings
+    term_cells: np.ndarray  # first cell of each term; terms that no example has are beyond it
+    cell_blocks: np.ndarray
+    cell_max: np.ndarray
+    starts: np.ndarray  # of each cell, in the postings
     examples: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray  # terms x blocks; terms that no example has are beyond it
     calibration: Calibration | None = None
 
     def vector(self, found: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,16 +74,10 @@ class ExampleIndex:
         weights = (1 + np.log(counts)) * self.term_weights[ids]
         return ids, weights / (np.linalg.norm(weights) or 1)
 
-    def _add(self, cosines: np.ndarray, ids: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
-        """Add the products of the text's terms with the examples of these blocks."""
-        cells = (ids[:, None] * self.block_max.shape[1] + blocks).ravel()
-        first = self.starts[cells]
-        size = self.starts[cells + 1] - first
-        held = np.flatnonzero(size)
-        first, size = first[held], size[held]
-        places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        products = self.weights[places] * np.repeat(weights[held // max(1, len(blocks))], size)
-        cosines += np.bincount(self.examples[places], products, len(cosines))
+    def _add(self, cosines: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> None:
+        """Add the products of the text's weights with the examples of these cells."""
+        places, size = spans(self.starts, cells)
+        cosines += np.bincount(self.examples[places], self.weights[places] * np.repeat(weights, size), len(cosines))
 
     def nearest(self, found: Mapping[str, int], leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The exact ``NEIGHBOURS`` nearest examples with a positive cosine, nearest first.
@@ -82,16 +86,19 @@ class ExampleIndex:
         bound reaches the cosine of the last neighbour found so far.
         """
         ids, weights = self.vector(found)
-        ids, weights = ids[ids < len(self.block_max)], weights[ids < len(self.block_max)]
+        indexed = ids < len(self.term_cells) - 1
+        cells, size = spans(self.term_cells, ids[indexed])
+        weights = np.repeat(weights[indexed], size)
         cosines = np.zeros(len(self.labels))
-        if len(ids):
-            bounds = weights @ self.block_max[ids]
-            order = np.argsort(-bounds, kind="stable")
-            self._add(cosines, ids, weights, order[:1])
+        if len(cells):
+            blocks = self.cell_blocks[cells]
+            bounds = np.bincount(blocks, weights * self.cell_max[cells])
+            first = blocks == bounds.argmax()
+            self._add(cosines, cells[first], weights[first])
             # One more than asked for, as one may be left out.
             reached = np.partition(cosines, -NEIGHBOURS - 1)[-NEIGHBOURS - 1] if len(cosines) > NEIGHBOURS else 0
-            rest = order[1:]
-            self._add(cosines, ids, weights, rest[bounds[rest] >= max(reached - ROUNDING, 1e-12)])
+            rest = ~first & (bounds >= max(reached - ROUNDING, 1e-12))[blocks]
+            self._add(cosines, cells[rest], weights[rest])
         if leave_out is not None:
             cosines[self.keys == leave_out] = 0
         reached = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
@@ -158,19 +165,20 @@ def build_index(sample: pa.Table) -> ExampleIndex:
     by_use = np.argsort(~indexed, kind="stable")
     example, term, weights = place[owner[own]], np.argsort(by_use)[term[own]], weights[own].astype(np.float32)
     blocks = max(1, -(-len(chosen) // BLOCK_EXAMPLES))
-    cells = term * blocks + example // BLOCK_EXAMPLES
-    order = np.lexsort((example, cells))
-    block_max = np.zeros(int(indexed.sum()) * blocks, np.float32)
-    np.maximum.at(block_max, cells, weights)
+    order = np.lexsort((example, term))
+    example, term, weights = example[order], term[order], weights[order]
+    cells, starts = np.unique(term * blocks + example // BLOCK_EXAMPLES, return_index=True)
     return ExampleIndex(
         vocabulary={name: i for i, name in enumerate(vocabulary.take(pa.array(by_use)).to_pylist())},
         term_weights=term_weights[by_use],
         labels=labels[chosen].astype(float),
         keys=keys[chosen],
-        starts=np.append(0, np.cumsum(np.bincount(cells, minlength=len(block_max)))).astype(np.int32),
-        examples=example[order].astype(np.int32),
-        weights=weights[order],
-        block_max=block_max.reshape(-1, blocks),
+        term_cells=np.searchsorted(cells, np.arange(int(indexed.sum()) + 1) * blocks).astype(np.int32),
+        cell_blocks=(cells % blocks).astype(np.int32),
+        cell_max=np.maximum.reduceat(weights, starts) if len(starts) else weights,
+        starts=np.append(starts, len(weights)).astype(np.int32),
+        examples=example.astype(np.int32),
+        weights=weights,
     )
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.conftest import DOCS_SCHEMA, doc_row, sentence
@@ -165,9 +166,10 @@ def test_search_finds_the_exact_neighbours(labelled, monkeypatch):
     monkeypatch.setattr(toxicity, "EXAMPLES", 130)
     docs, labels = labelled
     index = toxicity.fit_examples(docs, labels)
-    assert len(index.labels) == 260 and index.block_max.shape[1] == 5
+    assert len(index.labels) == 260 and index.cell_blocks.max() == 4
     dense = np.zeros((len(index.labels), len(index.term_weights)))
-    term = np.repeat(np.arange(index.block_max.size), np.diff(index.starts)) // index.block_max.shape[1]
+    cell_terms = np.repeat(np.arange(len(index.term_cells) - 1), np.diff(index.term_cells))
+    term = np.repeat(cell_terms, np.diff(index.starts))
     dense[index.examples, term] = index.weights
     for row in docs.limit(100).collect():
         found = toxicity.terms(row["text"])
@@ -180,6 +182,14 @@ def test_search_finds_the_exact_neighbours(labelled, monkeypatch):
         assert index.nearest(found, row["doc_id"])[1] == pytest.approx(others[others > 0], abs=1e-6)
 
 
+def test_index_grows_with_its_postings():
+    """Examples made up for the test: each has ten words of its own, so no block shares a term with another."""
+    rows = [{"key": i, "label": i % 2, "terms": [f"w{i}x{j}" for j in range(10)], "counts": [1] * 10} for i in range(3000)]
+    index = toxicity.build_index(pa.Table.from_pylist(rows))
+    assert len(index.examples) == 30_000
+    assert sum(v.size for v in vars(index).values() if isinstance(v, np.ndarray)) < 10 * len(index.examples)
+
+
 def test_toxic_texts_of_a_rare_language_are_found(spark):
     """Texts made up for the test: the toxic word is grumbo, but zurrak in a language with 20 of 2,420 toxic texts."""
     docs, labels = [], []
