@@ -86,3 +86,13 @@ def test_forecast_follows_seasons_and_odd_series(spark):
     assert set(found["state"]) == {"up", "zero", "flat"} and found["actual_index"].isna().all()
     assert value["flat"].tolist() == pytest.approx([50.0] * 12) and (value["zero"] == 100).all()
     assert value["up", month(131)] > 1.015 * value["up", month(130)]
+
+
+def test_stored_spellings_are_looked_up_without_a_shuffle(spark, tmp_path):
+    names = spark.createDataFrame([("Alba",), ("Alba ",), ("ALBA",), ("Bo",), (" ",), (None,)], "state string")
+    cleaning.rare_spellings(names).write.parquet(str(tmp_path / "spellings"))
+    stored = spark.read.parquet(str(tmp_path / "spellings"))
+    assert [tuple(r) for r in stored.collect()] == [("ALBA", "Alba")]
+    many = spark.range(100_000_000).selectExpr("string(id) AS state", "DATE'2024-01-01' AS date", "'01' AS division", "1D AS index")
+    plan = cleaning.judge_readings(many, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
