@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from indexlake.operators.quality import require_columns
 from indexlake.sources.scans import READING_COLUMNS, normalize_readings
+from indexlake.sources.warehouse import COMPACT
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def landing_snapshot(readings: DataFrame, path: str | None = None, validate: boo
             warn_extract_findings(rows.agg(*checks).first().asDict())
         return rows
     seen = Observation(f"landed_{uuid.uuid4().hex}")
-    rows.observe(seen, *checks).write.mode("overwrite").parquet(path)
+    rows.observe(seen, *checks).write.options(**COMPACT).mode("overwrite").parquet(path)
     if validate:
         warn_extract_findings(seen.get)
     return normalize_readings(readings.sparkSession.read.parquet(path))
