@@ -94,6 +94,27 @@ def test_revisions_between_releases(spark):
     }
 
 
+def test_repeated_readings_count_by_the_chosen_index(spark):
+    days = [dt.date(2021, 1, 1), dt.date(2021, 1, 15), dt.date(2021, 12, 1), None]
+    rows = spark.createDataFrame([("a", day, None, index) for day in days for index in (1.0, 2.0, None)], READING)
+    found = comparisons.release_revisions(rows, rows.where("date IS NULL OR day(date) = 1"), old_index=F.min).collect()
+    assert {tuple(r)[1:] for r in found} == {(day, None, "revised", 1.0, 2.0, 1.0) for day in days if day != days[1]} | {
+        (days[1], None, "removed", 1.0, None, None)
+    }
+    assert len(found) == 4
+
+
+def test_revisions_shuffle_a_row_per_year_of_a_series(spark, tmp_path):
+    months = [("a", dt.date(2010 + i // 12, i % 12 + 1, 1), "01", float(i)) for i in range(120)]
+    spark.createDataFrame(months, READING).coalesce(1).write.parquet(str(tmp_path / "release"))
+    release = spark.read.parquet(str(tmp_path / "release"))
+    revised = comparisons.release_revisions(release, release.withColumn("index", F.col("index") + 1))
+    assert revised.count() == 120
+    plan = revised._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert len(grouped) == 1 and "Aggregate [state" in grouped[0] and "year" in grouped[0].split("],")[0]
+
+
 def test_drilldown_sets_codes_beside_their_parents(spark):
     now, before = dt.date(2021, 3, 1), dt.date(2020, 3, 1)
     levels = {
