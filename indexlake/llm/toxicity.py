@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -107,10 +108,13 @@ class ExampleIndex:
         return best, cosines[best]
 
     def votes(
-        self, texts: Sequence[Mapping[str, int]], leave_out: Sequence[int] | None = None
+        self, texts: Iterable[Mapping[str, int]], leave_out: Sequence[int] | None = None
     ) -> tuple[np.ndarray, list[list[int]]]:
-        """Each text's share of toxic neighbours, nearer ones weighing more, or -1 without any; and their keys."""
-        found = [self.nearest(text, key) for text, key in zip(texts, leave_out or [None] * len(texts))]
+        """Each text's share of toxic neighbours, nearer ones weighing more, or -1 without any; and their keys.
+
+        Counted terms take many times their text's memory, so pass an iterator that counts one text at a time.
+        """
+        found = [self.nearest(text, key) for text, key in zip(texts, leave_out or repeat(None))]
         shares = [float(c @ self.labels[best] / c.sum()) if len(best) else -1.0 for best, c in found]
         return np.array(shares, float), [self.keys[best].tolist() for best, _ in found]
 
@@ -203,7 +207,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Ex
 
     def leave_one_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [dict(zip(*row)) for row in zip(batch["terms"], batch["counts"])]
+            texts = (dict(zip(*row)) for row in zip(batch["terms"], batch["counts"]))
             yield batch[["label"]].assign(vote=shared.value.votes(texts, batch["key"].tolist())[0])
 
     voted = chosen.mapInPandas(leave_one_out, "label int, vote double").toPandas()
@@ -225,7 +229,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7)
     @F.pandas_udf("score double, predicted int, evidence array<long>")
     def judge(text: pd.Series) -> pd.DataFrame:
         known = shared.value
-        votes, evidence = known.votes([terms(t) for t in text])
+        votes, evidence = known.votes(terms(t) for t in text)
         score = known.calibration(votes)
         return pd.DataFrame({"score": score, "predicted": (score >= threshold).astype(int), "evidence": evidence})
 

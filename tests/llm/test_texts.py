@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -215,3 +216,20 @@ def test_classifiers_take_odd_rows(odd_docs, no_docs, odd_labels):
     kept = toxicity.drop_toxic(odd_docs, odd_labels)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
     assert toxicity.drop_toxic(no_docs, odd_labels.limit(0)).count() == 0
+
+
+def test_votes_hold_the_counted_terms_of_one_text_at_a_time():
+    rows = [{"key": i, "label": i % 2, "terms": [f"w{i % 2}", f"v{i}"], "counts": [1, 1]} for i in range(60)]
+    index, alive = toxicity.build_index(pa.Table.from_pylist(rows)), weakref.WeakSet()
+
+    class Terms(Counter):
+        __hash__ = object.__hash__
+
+    def counted():
+        for i in range(10):
+            found = Terms([f"w{i % 2}"])
+            alive.add(found)
+            assert len(alive) <= 2
+            yield found
+
+    assert index.votes(counted())[0].tolist() == [0, 1] * 5
