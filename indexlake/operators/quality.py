@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -202,15 +204,20 @@ def constraint_violations(
 
     All rules of a table are counted in one aggregate, so each table is
     read once; the distinct-key counts deduplicate keys map-side before
-    their shuffle.
+    their shuffle. Where the only key has a date, all rules are first counted per
+    year of each series, whose months are bits of one number, so that
+    distinct keys aren't shuffled one by one.
     """
     parts = []
     for name, df in tables.items():
         table_keys = keys.get(name, [])
-        counted_rules = [(rule, F.count_if(cond)) for rule, cond in row_rules(df, table_keys)]
-        counted_rules += [unique_rule(key) for key in table_keys]
-        if not counted_rules:
+        rules = row_rules(df, table_keys)
+        if not rules and not table_keys:
             continue
+        if len(table_keys) == 1 and "date" in table_keys[0]:
+            df, counted_rules = _counted_by_year(df, table_keys[0], rules)
+        else:
+            counted_rules = [(rule, F.count_if(cond)) for rule, cond in rules] + [unique_rule(key) for key in table_keys]
         counted = df.agg(
             F.array(
                 *[
@@ -226,6 +233,20 @@ def constraint_violations(
     return out
 
 
+def _counted_by_year(df: DataFrame, key: Sequence[str], rules: Sequence[tuple[str, object]]) -> tuple[DataFrame, list]:
+    """Violations of ``rules`` and months with a complete ``key`` per year of each series; and each rule's total over them."""
+    complete = reduce(and_, (F.col(c).isNotNull() for c in key))
+    series = [F.col(c) for c in key if c != "date"]
+    years = df.groupBy(*series, F.year("date").alias("_year"), F.day("date").alias("_day")).agg(
+        *(F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(rules)),
+        F.count_if(complete).alias("_complete"),
+        F.bit_or(F.when(complete, F.expr("shiftleft(1, month(date))"))).alias("_months"),
+    )
+    distinct = F.sum(F.coalesce(F.bit_count("_months"), F.lit(0)))
+    totals = [(rule, F.sum(f"_r{i}")) for i, (rule, _) in enumerate(rules)]
+    return years, [*totals, ("unique:" + ",".join(key), F.sum("_complete") - distinct)]
+
+
 def series_gaps(readings: DataFrame, all_items: str = "overall") -> DataFrame:
     """Calendar coverage of each state's all-items series.
 
