@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # The joined words of one call to the tokenizer; bounds its working memory.
-CALL_CHARS = 1 << 20
+CALL_CHARS = 1 << 18
 # Python's split() drops these, tokenizers keep them.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 MARK = "\x01"
@@ -24,15 +24,17 @@ class TextEncoder:
     """Encodes texts, remembering the ids of words where the tokenizer allows it.
 
     A tokenizer that drops white space gives every word the same ids wherever it
-    stands, so each word is encoded once. Up to ``max_words`` words are kept;
-    then the memory starts afresh. Other tokenizers encode the text as it is.
+    stands, so its ids are remembered. About ``max_words`` words are kept, in two
+    halves: when the newer one is full, it takes the older one's place, and words
+    that weren't used since the last change go. Other tokenizers encode the text as it is.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         alone = [self._plain(t) for t in ("a", "b", " a\n b ", MARK)]
         self.by_word = alone[0] + alone[1] == alone[2] and len(alone[3]) == 4
         self.mark = int(np.frombuffer(alone[3], "<u4")[0])
@@ -61,12 +63,14 @@ class TextEncoder:
             text.split() if text and self.by_word and MARK not in text and not SEPARATORS.search(text) else None
             for text in texts
         ]
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        known = self.words
-        new = {word for words in split if words for word in words if word not in known}
+        if len(self.words) > self.max_words // 2:
+            self.words, self.older = {}, self.words
+        known, older = self.words, self.older
+        missing = {word for words in split if words for word in words if word not in known}
+        known.update((word, older[word]) for word in missing if word in older)
+        new = [word for word in missing if word not in known]
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return [
             b"".join(map(known.__getitem__, words)) if words is not None else self._plain(text) if text else b""
             for text, words in zip(texts, split)

@@ -15,7 +15,7 @@ from tests.llm.conftest import DOCS_SCHEMA, doc_row, sentence
 from indexlake.llm import compression_classifier, packing, quality_rules, token_counts, toxicity
 from indexlake.llm.calibration import fit_calibration
 from indexlake.llm.tables import scratch_folder
-from indexlake.llm.tokens import encoder, tokenizer_path
+from indexlake.llm.tokens import TextEncoder, encoder, tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -28,6 +28,17 @@ def test_remembered_words_give_the_tokenizers_own_ids(name):
     assert [np.frombuffer(b, "<u4").tolist() for b in own.encode(texts)] == expected
 
 
+def test_common_words_stay_remembered_while_rare_ones_make_room(monkeypatch):
+    path = tokenizer_path("word_bpe_49k.json")
+    small, learnt, learn = TextEncoder(path, max_words=100), Counter(), TextEncoder._learn
+    monkeypatch.setattr(TextEncoder, "_learn", lambda self, words: (learnt.update(words), learn(self, words)))
+    for i in range(40):
+        text = f"common words {sentence(i, 20)}"
+        assert small.encode([text]) == [small._plain(text)]
+        assert len(small.words.keys() | small.older.keys()) <= 150
+    assert learnt["common"] == learnt["words"] == 1
+
+
 def test_token_rollup_counts_each_batch_once(spark):
     rollup = scratch_folder(spark, "rollup")
     counted = lambda rows: spark.createDataFrame(rows, token_counts.COUNTS_SCHEMA)
